@@ -73,7 +73,7 @@ def sliding_window_aggregate(df: DataFrame, keys: Sequence[str], time_col: str |
 
 def _ceil_div(c: Column, d: int) -> Column:
     """Smallest integer q with q * d >= c, exact for BIGINT."""
-    return (c + F.lit(d - 1) - F.pmod(c + F.lit(d - 1), F.lit(d))) / F.lit(d)
+    return ((c + F.lit(d - 1) - F.pmod(c + F.lit(d - 1), F.lit(d))) / F.lit(d)).cast("bigint")
 
 
 def tumbling_window_key(time_col: str | Column, size: int) -> Column:

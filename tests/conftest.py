@@ -99,7 +99,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, float_tol: fl
 
 
 def _clean(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
