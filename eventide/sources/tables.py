@@ -6,6 +6,8 @@ fails fast on a schema change and Parquet scans prune to the columns a plan uses
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.session import table_path
@@ -34,11 +36,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one log table as a stream of the files that land in its location."""
+    """Read one log table as a stream of the files that land in its location.
+
+    A table stored as a folder is watched as is; a table stored as one file is picked
+    out of its folder by name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def user_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
