@@ -2,8 +2,8 @@
 
 A window's ranking is printed when the window closes and again after every late row
 that still counts in it. Each late row raises one key's count by one, so the new top N
-is the top N of the previous top N plus that key; the replay per window is sequential,
-and small: the base top N, the late keys' base counts and the late rows themselves.
+is the top N of the previous top N plus that key. The replay is sequential per window
+and small: its base top N, the late keys' base counts and the late rows themselves.
 """
 
 from __future__ import annotations
@@ -11,26 +11,51 @@ from __future__ import annotations
 import pandas as pd
 
 REVISION_SCHEMA = "window_end long, revision int, rank int, key string, cnt long"
+REVISION_COLUMNS = ["window_end", "revision", "rank", "key", "cnt"]
 
 
-def replay_revisions(group: pd.DataFrame, n: int) -> pd.DataFrame:
-    """Rankings of one window: revision 0 from the base counts (when the window had rows
+def _top(pool: dict, n: int) -> list[tuple]:
+    return sorted(((c, k) for k, c in pool.items() if c > 0), key=lambda x: (-x[0], x[1]))[:n]
+
+
+def replay_revisions(batches, n: int):
+    """Rankings per window: revision 0 from the base counts (when the window had rows
     before it closed), then one per late row in arrival order.
 
-    ``group`` rows are ``window_end, kind ('base' or 'late'), key, cnt, arrival``.
+    Input rows are ``window_end, kind, key, cnt, arrival``, sorted by window, kind
+    (``base`` rows before ``late`` rows) and arrival, as ``scan_by_key`` delivers them.
     """
-    window_end = int(group["window_end"].iloc[0])
-    base = group[group["kind"] == "base"]
-    counts = dict(zip(base["key"], base["cnt"].astype("int64")))
-    top = sorted(((c, k) for k, c in counts.items() if c > 0), key=lambda x: (-x[0], x[1]))[:n]
     out: list[tuple] = []
-    if top:
-        out += [(window_end, 0, r + 1, k, c) for r, (c, k) in enumerate(top)]
-    late = group[group["kind"] == "late"].sort_values("arrival", kind="mergesort")
-    for revision, key in enumerate(late["key"], start=1):
-        counts[key] = counts.get(key, 0) + 1
-        pool = {k: c for c, k in top}
-        pool[key] = counts[key]
-        top = sorted(((c, k) for k, c in pool.items()), key=lambda x: (-x[0], x[1]))[:n]
-        out += [(window_end, revision, r + 1, k, c) for r, (c, k) in enumerate(top)]
-    return pd.DataFrame(out, columns=["window_end", "revision", "rank", "key", "cnt"])
+    state = {"window": None, "counts": {}, "top": None, "revision": 0}
+
+    def start() -> None:
+        state["top"] = _top(state["counts"], n)
+        if state["top"]:
+            out.extend((state["window"], 0, r + 1, k, c) for r, (c, k) in enumerate(state["top"]))
+
+    def finish() -> None:
+        if state["window"] is not None and state["top"] is None:
+            start()
+
+    for batch in batches:
+        cols = [batch[c].tolist() for c in ["window_end", "kind", "key", "cnt"]]
+        for window, kind, key, cnt in zip(*cols):
+            if window != state["window"]:
+                finish()
+                state.update(window=window, counts={}, top=None, revision=0)
+            if kind == "base":
+                state["counts"][key] = cnt
+                continue
+            if state["top"] is None:
+                start()
+            counts = state["counts"]
+            counts[key] = counts.get(key, 0) + 1
+            pool = {k: c for c, k in state["top"]}
+            pool[key] = counts[key]
+            state["top"] = _top(pool, n)
+            state["revision"] += 1
+            out.extend((window, state["revision"], r + 1, k, c) for r, (c, k) in enumerate(state["top"]))
+        yield pd.DataFrame(out, columns=REVISION_COLUMNS)
+        out.clear()
+    finish()
+    yield pd.DataFrame(out, columns=REVISION_COLUMNS)

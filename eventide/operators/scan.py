@@ -1,0 +1,26 @@
+"""Sequential per-key scans in Python, for state machines SQL cannot express.
+
+Rows are hash-partitioned by key and sorted by key and order inside each partition, then
+one ``mapInPandas`` pass walks each partition once, carrying a key's state across Arrow
+batches. This costs one shuffle and a sort, and no per-key Python call overhead, which
+for millions of small keys is far cheaper than one grouped pandas call per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+
+
+def scan_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                step: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str,
+                partitions: int | None = None) -> DataFrame:
+    """Run ``step`` over each partition's batches, sorted by ``keys`` then ``order``.
+
+    ``step`` receives the batches of one partition in order and yields output batches; all
+    rows of a key are in one partition and consecutive.
+    """
+    parts = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    return parts.sortWithinPartitions(*keys, *order).mapInPandas(step, schema)

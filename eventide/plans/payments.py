@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import ts_from_seconds
 from eventide.operators.joins import first_per_key, interval_join
+from eventide.operators.scan import scan_by_key
 from eventide.sources.tables import order_events, payment_receipts
 from eventide.workers import ship_by_value
 
@@ -96,21 +97,22 @@ def matched_payments(orders: DataFrame, receipts: DataFrame, before_s: int = JOI
 
 _AS_WRITTEN_SCHEMA = ("tx_id string, order_id long, pay_ts timestamp, pay_channel string, "
                       "receipt_ts timestamp, status string")
+_AS_WRITTEN_COLUMNS = ["tx_id", "order_id", "pay_s", "pay_channel", "receipt_s", "status"]
 
 
-def _replay_transaction(rows: pd.DataFrame) -> pd.DataFrame:
-    """Run one transaction's events through the waiting-state pairing, in event-time order.
+def _replay_transactions(batches):
+    """Run each transaction's events through the waiting-state pairing, in event-time order.
 
-    A pay pairs with whatever receipt waits, and a receipt with whatever pay waits, with
-    no time check; a new arrival on a side overwrites the one waiting there. Each wait
-    sets a timer (pay + 5 s, receipt + 3 s) that is never cancelled: when event time
-    passes it, whatever waits is reported unmatched and the state is cleared.
+    Rows come sorted by transaction, time, side (pays first) and arrival. A pay pairs with
+    whatever receipt waits and a receipt with whatever pay waits, with no time check; a
+    new arrival on a side overwrites the one waiting there. Each wait sets a timer (pay +
+    5 s, receipt + 3 s) that a match does not cancel: once event time passes it, whatever
+    waits is reported unmatched and the state is cleared.
     """
-    rows = rows.sort_values(["epoch_s", "side", "seq"], kind="mergesort")
-    tx = rows["tx_id"].iloc[0]
-    out: list[tuple] = []
+    tx = None
     pay = receipt = None
     timers: list[int] = []
+    out: list[tuple] = []
 
     def fire(until: float) -> None:
         nonlocal pay, receipt
@@ -123,30 +125,40 @@ def _replay_transaction(rows: pd.DataFrame) -> pd.DataFrame:
                 out.append((tx, None, None, receipt[0], receipt[1], UNMATCHED_RECEIPT))
             pay = receipt = None
 
-    for r in rows.itertuples(index=False):
-        fire(r.epoch_s)
-        if r.side == 0:
-            if receipt is not None:
-                out.append((tx, r.order_id, r.epoch_s, receipt[0], receipt[1], MATCHED))
-                receipt = None
-            else:
-                pay = (r.order_id, r.epoch_s)
-                timers.append(r.epoch_s + RECEIPT_AFTER_S)
-        else:
-            if pay is not None:
-                out.append((tx, pay[0], pay[1], r.pay_channel, r.epoch_s, MATCHED))
-                pay = None
+    def emit() -> pd.DataFrame:
+        frame = pd.DataFrame(out, columns=_AS_WRITTEN_COLUMNS)
+        out.clear()
+        return pd.DataFrame({
+            "tx_id": frame["tx_id"].astype("object"), "order_id": frame["order_id"].astype("Int64"),
+            "pay_ts": pd.to_datetime(frame["pay_s"].astype("float"), unit="s", utc=True),
+            "pay_channel": frame["pay_channel"].astype("object"),
+            "receipt_ts": pd.to_datetime(frame["receipt_s"].astype("float"), unit="s", utc=True),
+            "status": frame["status"].astype("object")})
+
+    for batch in batches:
+        cols = [batch[c].tolist() for c in ["tx_id", "order_id", "pay_channel", "epoch_s", "side"]]
+        for key, order_id, channel, at, side in zip(*cols):
+            if key != tx:
+                fire(float("inf"))
+                tx, pay, receipt, timers = key, None, None, []
+            fire(at)
+            if side == 0:
+                if receipt is not None:
+                    out.append((tx, order_id, at, receipt[0], receipt[1], MATCHED))
+                    receipt = None
+                else:
+                    pay = (order_id, at)
+                    timers.append(at + RECEIPT_AFTER_S)
             else:
-                receipt = (r.pay_channel, r.epoch_s)
-                timers.append(r.epoch_s + RECEIPT_BEFORE_S)
+                if pay is not None:
+                    out.append((tx, pay[0], pay[1], channel, at, MATCHED))
+                    pay = None
+                else:
+                    receipt = (channel, at)
+                    timers.append(at + RECEIPT_BEFORE_S)
+        yield emit()
     fire(float("inf"))
-    frame = pd.DataFrame(out, columns=["tx_id", "order_id", "pay_s", "pay_channel", "receipt_s", "status"])
-    return pd.DataFrame({
-        "tx_id": frame["tx_id"], "order_id": frame["order_id"].astype("Int64"),
-        "pay_ts": pd.to_datetime(frame["pay_s"].astype("float"), unit="s", utc=True),
-        "pay_channel": frame["pay_channel"],
-        "receipt_ts": pd.to_datetime(frame["receipt_s"].astype("float"), unit="s", utc=True),
-        "status": frame["status"]})
+    yield emit()
 
 
 def reconcile_payments_as_written(orders: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -154,9 +166,8 @@ def reconcile_payments_as_written(orders: DataFrame, receipts: DataFrame) -> Dat
     without comparing times, repeated ids overwrite the waiting row, and timers are not
     cancelled by a match.
 
-    The state machine is sequential per transaction, so each transaction's handful of
-    events is replayed in a grouped pandas function; transactions are spread over tasks
-    by the grouping shuffle.
+    The state machine is sequential per transaction, so transactions are hash-partitioned,
+    sorted, and replayed in one Python pass per partition.
     """
     pays = payments(orders).select("tx_id", "order_id", F.lit(None).cast("string").alias("pay_channel"),
                                    "epoch_s", "seq", F.lit(0).alias("side"))
@@ -164,7 +175,8 @@ def reconcile_payments_as_written(orders: DataFrame, receipts: DataFrame) -> Dat
         "tx_id", F.lit(None).cast("long").alias("order_id"), "pay_channel", "epoch_s", "seq",
         F.lit(1).alias("side"))
     ship_by_value(__name__)
-    return pays.unionByName(recs).groupBy("tx_id").applyInPandas(_replay_transaction, _AS_WRITTEN_SCHEMA)
+    return scan_by_key(pays.unionByName(recs), ["tx_id"], ["epoch_s", "side", "seq"],
+                       _replay_transactions, _AS_WRITTEN_SCHEMA)
 
 
 def run_reconcile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:

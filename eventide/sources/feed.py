@@ -49,16 +49,19 @@ def parse_behavior_messages(messages: DataFrame) -> DataFrame:
         _integer(F.get(F.col("_f"), 4), "bigint").alias("_epoch_s"))
     well_formed = (F.col("_f").isNotNull() & F.col("_user_id").isNotNull() & F.col("_item_id").isNotNull()
                    & F.col("_category_id").isNotNull() & F.col("_epoch_s").isNotNull())
-    status = (F.when(~well_formed, F.lit(MALFORMED))
+    checked = parsed.withColumn("_ok", F.coalesce(well_formed, F.lit(False)))
+    status = (F.when(~F.col("_ok"), F.lit(MALFORMED))
               .when(F.col("_epoch_s") - F.unix_seconds("broker_ts") > FUTURE_TOLERANCE_S, F.lit(FUTURE))
               .otherwise(F.lit(VALID)))
 
     def keep(c: str) -> Column:
-        return F.when(well_formed, F.col(f"_{c}")).alias(c)
+        return F.when(F.col("_ok"), F.col(f"_{c}")).alias(c)
 
-    return parsed.select("kafka_partition", "kafka_offset", "broker_ts",
-                         keep("user_id"), keep("item_id"), keep("category_id"), keep("behavior"),
-                         keep("epoch_s"), status.alias("status"))
+    row = F.struct(keep("user_id"), keep("item_id"), keep("category_id"), keep("behavior"),
+                   keep("epoch_s"), status.alias("status"))
+    # Leaving through a one-element generator stops later filters from inlining the
+    # parse into every predicate, so each message is split and validated once.
+    return checked.select("kafka_partition", "kafka_offset", "broker_ts", F.inline(F.array(row)))
 
 
 def render_behavior_messages(log: DataFrame) -> DataFrame:
