@@ -27,21 +27,23 @@ def _integer(field: Column, sql_type: str) -> Column:
     return F.when(field.rlike(INTEGER_PATTERN), field.try_cast(sql_type))
 
 
-def parse_behavior_messages(messages: DataFrame) -> DataFrame:
+def parse_behavior_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Type and validate messages, one output row per input message.
 
     ``messages`` has ``kafka_partition, kafka_offset, broker_ts, value``. Well-formed
     values have exactly five comma-separated fields, integers in fields 1, 2, 3 and 5
     (field 3 an INT) and any text in field 4. Status is ``malformed`` otherwise,
     ``future`` when the event time is over an hour ahead of the broker time, else
-    ``valid``; parsed columns are null for malformed messages.
+    ``valid``; parsed columns are null for malformed messages. ``keep_value`` also
+    returns the raw value, for quarantine outputs.
     """
     fields = F.split(F.col("value"), ",", -1)
+    raw = ["value"] if keep_value else []
     staged = messages.select(
-        "kafka_partition", "kafka_offset", "broker_ts",
+        "kafka_partition", "kafka_offset", "broker_ts", *raw,
         F.when(F.size(fields) == 5, fields).alias("_f"))
     parsed = staged.select(
-        "kafka_partition", "kafka_offset", "broker_ts", "_f",
+        "kafka_partition", "kafka_offset", "broker_ts", *raw, "_f",
         _integer(F.get(F.col("_f"), 0), "bigint").alias("_user_id"),
         _integer(F.get(F.col("_f"), 1), "bigint").alias("_item_id"),
         _integer(F.get(F.col("_f"), 2), "int").alias("_category_id"),
@@ -61,7 +63,7 @@ def parse_behavior_messages(messages: DataFrame) -> DataFrame:
                    keep("epoch_s"), status.alias("status"))
     # Leaving through a one-element generator stops later filters from inlining the
     # parse into every predicate, so each message is split and validated once.
-    return checked.select("kafka_partition", "kafka_offset", "broker_ts", F.inline(F.array(row)))
+    return checked.select("kafka_partition", "kafka_offset", "broker_ts", *raw, F.inline(F.array(row)))
 
 
 def render_behavior_messages(log: DataFrame) -> DataFrame:
