@@ -140,3 +140,42 @@ def test_feed_rankings_close_each_window_once(spark):
     q.awaitTermination()
     rank = spark.read.parquet(f"{root}/rank")
     assert rank.groupBy("window_end", "rank").count().where("count > 1").count() == 0
+
+
+def test_page_rankings_stream_follows_each_line(spark):
+    from eventide.plans import weblog
+    from eventide.streaming import weblog_stream
+
+    tables = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="weblog-")
+    lines = read_table(spark, tables, "access_log")
+    cuts = lines.selectExpr("percentile_approx(line_no, array(0.3, 0.7)) q").first()["q"]
+    parts = [lines.where(F.col("line_no") < cuts[0]),
+             lines.where((F.col("line_no") >= cuts[0]) & (F.col("line_no") < cuts[1])),
+             lines.where(F.col("line_no") >= cuts[1])]
+    stream = _stage(spark, root, "access_log", parts)
+    q = weblog_stream.start_page_rankings(stream, f"{root}/out", f"{root}/ck", available_now=True)
+    q.awaitTermination()
+    assert_same_rows(weblog_stream.read_audit(spark, f"{root}/out").toPandas(),
+                     weblog.late_access_events(lines).toPandas())
+    assert_same_rows(weblog_stream.read_current_rankings(spark, f"{root}/out").toPandas(),
+                     weblog.hot_urls_with_lateness(lines).toPandas())
+
+
+def test_marketing_stream_closes_windows(spark):
+    from eventide.plans import marketing
+    from eventide.streaming import windows_stream
+
+    root = tempfile.mkdtemp(prefix="marketing-")
+    t0 = 1772409600000
+    # Made-up app events, a minute apart, then a far-future row to close every window.
+    rows = [(f"u{i}", "INSTALL", "store", t0 + i * 60_000, i) for i in range(5)]
+    rows.append(("u9", "UNINSTALL", "store", t0 + 1000, 9))
+    events = spark.createDataFrame(rows, SCHEMAS["marketing_events"])
+    stream = _stage(spark, root, "marketing_events",
+                    [events, _sentinel(spark, "marketing_events", ("z", "INSTALL", "zz", FAR * 1000, 99))])
+    q = windows_stream.start_window_counts(windows_stream.marketing_by_channel_stream(stream), f"{root}/out",
+                                           f"{root}/ck", available_now=True)
+    q.awaitTermination()
+    got = spark.read.parquet(f"{root}/out").where("channel = 'store'").drop("batch_id")
+    assert_same_rows(got.toPandas(), marketing.marketing_by_channel(events).toPandas())
