@@ -15,27 +15,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 DEFAULT_ROWS_PER_RANGE = 1 << 20
+MIN_ROWS_PER_RANGE = 1 << 12     # below this a range is not worth its own task
+RANGES_PER_CORE = 2
 # Range tables up to this many rows are broadcast; larger ones are joined by shuffle.
 BROADCAST_RANGES_LIMIT = 200_000
 
 
 def prior_max(df: DataFrame, order_cols: Sequence[str], value: Column, out_col: str,
-              rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+              rows_per_range: int = DEFAULT_ROWS_PER_RANGE, sizing: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the largest ``value`` over rows strictly earlier in arrival order.
 
     Arrival order is ``order_cols`` ascending; the first of them must be numeric or a
     timestamp. Rows that tie on a single order column (copies of one message) do not
     see each other. ``value`` may be null for rows that do not advance the watermark.
     The result is null when no earlier row has a value.
+
+    ``sizing`` is a cheap frame holding the first order column (typically the raw log
+    pruned to it) from which the ranges are sized, so sizing does not compute ``df``.
+    Per-range maxima are taken from the running-max window's own output, which shares
+    its shuffle, so ``df`` is computed once.
     """
     lead = F.col(order_cols[0])
     lead_num = lead.cast("long") if dict(df.dtypes)[order_cols[0]] != "timestamp" else F.unix_micros(lead)
-    stats = df.agg(F.min(lead_num).alias("lo"), F.max(lead_num).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
+    source = sizing if sizing is not None else df
+    stats = source.agg(F.min(lead_num).alias("lo"), F.max(lead_num).alias("hi"),
+                       F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0:
         return df.withColumn(out_col, F.lit(None).cast(_value_type(df, value)))
-    ranges = max(1, -(-stats["n"] // rows_per_range))
+    ranges = _range_count(df, stats["n"], rows_per_range)
     width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // ranges))
     staged = (df.withColumn("_v", value)
               .withColumn("_rng", ((lead_num - F.lit(stats["lo"])) / F.lit(width)).cast("long")))
@@ -45,7 +54,7 @@ def prior_max(df: DataFrame, order_cols: Sequence[str], value: Column, out_col:
     else:
         frame = w.rowsBetween(Window.unboundedPreceding, -1)
     within = staged.withColumn("_in", F.max("_v").over(frame))
-    range_max = staged.groupBy("_rng").agg(F.max("_v").alias("_rmax"))
+    range_max = within.groupBy("_rng").agg(F.max("_v").alias("_rmax"))
     earlier = range_max.select(
         "_rng",
         F.max("_rmax").over(Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
@@ -56,6 +65,15 @@ def prior_max(df: DataFrame, order_cols: Sequence[str], value: Column, out_col:
             .drop("_v", "_rng", "_in", "_before"))
 
 
+def _range_count(df: DataFrame, rows: int, rows_per_range: int) -> int:
+    """Ranges of at most ``rows_per_range`` rows, and at least enough to keep every core
+    busy while each range still holds a worthwhile number of rows."""
+    by_size = -(-rows // rows_per_range)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    by_cores = min(cores * RANGES_PER_CORE, rows // MIN_ROWS_PER_RANGE)
+    return max(1, by_size, by_cores)
+
+
 def _value_type(df: DataFrame, value: Column) -> str:
     return df.select(value.alias("v")).schema["v"].dataType.simpleString()
 
@@ -70,7 +88,7 @@ def order_ranges(df: DataFrame, order_col: str, rows_per_range: int = DEFAULT_RO
     stats = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
     if stats is None or not stats["n"]:
         return F.lit(0).cast("long")
-    ranges = max(1, -(-stats["n"] // rows_per_range))
+    ranges = _range_count(df, stats["n"], rows_per_range)
     width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // ranges))
     return F.floor((c - F.lit(stats["lo"])) / F.lit(width)).cast("long")
 
@@ -81,14 +99,16 @@ def running_total(df: DataFrame, group: Sequence[str], order_col: str, value: Co
     is at most this row's (ties included), for a numeric ``order_col``.
 
     Each (group, range) sums in parallel; totals of earlier ranges come from the small
-    table of per-range sums, so a large group is never sorted in one task.
+    table of per-range sums, so a large group is never sorted in one task. The per-range
+    sums are the running sums' last values, read off the same window output. ``value``
+    must not be negative.
     """
     part = [*group, "_rng"]
     staged = df.withColumn("_rng", ranges).withColumn("_val", value)
     w_in = (Window.partitionBy(*part).orderBy(F.col(order_col))
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     staged = staged.withColumn("_in", F.sum("_val").over(w_in))
-    sums = staged.groupBy(*part).agg(F.sum("_val").alias("_rsum"))
+    sums = staged.groupBy(*part).agg(F.max("_in").alias("_rsum"))
     w_before = Window.partitionBy(*group).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     before = sums.select(*part, F.coalesce(F.sum("_rsum").over(w_before), F.lit(0)).alias("_before"))
     return (staged.join(before, part, "left")

@@ -156,7 +156,7 @@ def running_visitors(log: DataFrame, bits: int = DEFAULT_BITS, rows_per_range: i
     """
     first = _first_visits(_hourly_offsets(log, bits))
     counted = running_total(first, ["window_end"], "seq", F.lit(1).cast("long"), "uv",
-                            order_ranges(first, "seq", rows_per_range))
+                            order_ranges(log, "seq", rows_per_range))
     return counted.select("window_end", "user_id", "seq", ts_from_seconds("epoch_s").alias("ts"), "uv")
 
 
@@ -191,7 +191,7 @@ def visitor_count_updates(log: DataFrame, bits: int = DEFAULT_BITS, rows_per_ran
     flagged = (copies.join(first, ["window_end", "_off"], "inner")
                .withColumn("_new", (F.col("seq") == F.col("_first_seq")).cast("long")))
     counted = running_total(flagged, ["window_end"], "seq", F.col("_new"), "uv",
-                            order_ranges(flagged, "seq", rows_per_range))
+                            order_ranges(log, "seq", rows_per_range))
     return (counted.select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy"))
             .select("window_end", "seq", ts_from_seconds("epoch_s").alias("ts"), "user_id",
                     ((F.col("_new") == 1) & (F.col("_copy") == 1)).alias("first_visit"), "uv"))

@@ -30,7 +30,7 @@ def ingest_behavior_feed(messages: DataFrame) -> DataFrame:
 def valid_with_watermark(messages: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
     """Valid messages with ``wm``: the largest event time of valid messages that arrived earlier."""
     valid = parse_behavior_messages(messages).where(F.col("status") == VALID)
-    return prior_max(valid, ARRIVAL, F.col("epoch_s"), "wm", rows_per_range)
+    return prior_max(valid, ARRIVAL, F.col("epoch_s"), "wm", rows_per_range, sizing=messages.select(ARRIVAL[0]))
 
 
 def late_feed_messages(messages: DataFrame, size: int = TOP_WINDOW, slide: int = TOP_SLIDE,

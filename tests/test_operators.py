@@ -142,3 +142,4 @@ def test_window_helpers_keep_plans_distributed(spark):
     assert "SinglePartition" not in plan and "CartesianProduct" not in plan
     w = Window.partitionBy("k").orderBy("t")
     assert df.withColumn("r", F.row_number().over(w)).count() == 50
+
