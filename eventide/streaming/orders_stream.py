@@ -109,3 +109,77 @@ def read_order_status_table(spark, table_path: str) -> DataFrame:
     rows = spark.read.parquet(table_path)
     latest = F.max_by(F.struct("seq_no", "create_ts", "pay_ts", "status"), F.col("seq_no")).alias("r")
     return rows.groupBy("order_id").agg(latest).select("order_id", "r.*")
+
+
+MATCH_SCHEMA = "order_id long, create_ts timestamp, pay_ts timestamp, status string"
+MATCH_COLUMNS = ["order_id", "create_ts", "pay_ts", "status"]
+
+
+def _matches_for_order(deadline_s: int):
+    """Per order: buffer rows until the watermark passes them, then walk them in (time,
+    arrival) order. Each create waits for the first later pay; it is ``paid`` when that
+    pay comes within the deadline and ``timeout`` otherwise, which is known as soon as a
+    pay arrives or the watermark passes the deadline."""
+    def step(key, batches, state):
+        doc = json.loads(state.get[0]) if state.exists else {"buffer": [], "open": []}
+        if not state.hasTimedOut:
+            for batch in batches:
+                doc["buffer"].extend([e, s, k] for e, s, k in zip(batch["epoch_s"].tolist(), batch["seq"].tolist(),
+                                                                   batch["event_type"].tolist()))
+        watermark_s = state.getCurrentWatermarkMs() / 1000.0
+        doc["buffer"].sort(key=lambda r: (r[0], r[1]))
+        ready = [r for r in doc["buffer"] if r[0] < watermark_s]
+        doc["buffer"] = [r for r in doc["buffer"] if r[0] >= watermark_s]
+        out = []
+        for at, _, kind in ready:
+            if kind == "create":
+                doc["open"].append(at)
+            else:
+                for created in doc["open"]:
+                    paid = at - created < deadline_s
+                    out.append((key[0], created, at if paid else None, "paid" if paid else "timeout"))
+                doc["open"] = []
+        # A create whose deadline has passed under the watermark can only time out.
+        still = []
+        for created in doc["open"]:
+            if watermark_s >= created + deadline_s and not any(r[2] == "pay" and r[0] - created < deadline_s
+                                                                for r in doc["buffer"]):
+                out.append((key[0], created, None, "timeout"))
+            else:
+                still.append(created)
+        doc["open"] = still
+        pending = [r[0] for r in doc["buffer"]] + [c + deadline_s for c in doc["open"]]
+        if pending:
+            state.update((json.dumps(doc),))
+            state.setTimeoutTimestamp(max(int(min(pending) * 1000) + 1, state.getCurrentWatermarkMs() + 1))
+        else:
+            state.remove()
+        frame = pd.DataFrame(out, columns=MATCH_COLUMNS)
+        frame["create_ts"] = pd.to_datetime(frame["create_ts"], unit="s", utc=True)
+        frame["pay_ts"] = pd.to_datetime(frame["pay_ts"], unit="s", utc=True)
+        yield frame
+
+    return step
+
+
+def order_timeouts_stream(orders: DataFrame, deadline_s: int = 900, disorder: str = "0 seconds") -> DataFrame:
+    """Streaming ``order_id, create_ts, pay_ts, status`` per create, under an ascending
+    watermark by default (rows behind the largest event time seen are dropped)."""
+    ship_by_value(__name__)
+    rows = (orders.where(F.col("event_type").isin("create", "pay"))
+            .select("order_id", "event_type", "epoch_s", "seq")
+            .withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", disorder))
+    return rows.groupBy("order_id").applyInPandasWithState(
+        _matches_for_order(deadline_s), MATCH_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def start_order_timeouts(orders: DataFrame, paid_path: str, timeout_path: str, checkpoint_path: str,
+                         deadline_s: int = 900, disorder: str = "0 seconds", **trigger) -> StreamingQuery:
+    """Write paid and timed-out creates to separate outputs, one folder per micro-batch each."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.where(F.col("status") == "paid").write.mode("overwrite").parquet(batch_folder(paid_path, batch_id))
+        batch.where(F.col("status") == "timeout").write.mode("overwrite").parquet(batch_folder(timeout_path, batch_id))
+        batch.unpersist()
+
+    return start(order_timeouts_stream(orders, deadline_s, disorder), write, checkpoint_path, **trigger)

@@ -179,3 +179,16 @@ def test_marketing_stream_closes_windows(spark):
     q.awaitTermination()
     got = spark.read.parquet(f"{root}/out").where("channel = 'store'").drop("batch_id")
     assert_same_rows(got.toPandas(), marketing.marketing_by_channel(events).toPandas())
+
+
+def test_order_timeouts_stream_splits_outputs(spark):
+    tables = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="order-timeouts-")
+    rows = read_table(spark, tables, "order_events")
+    stream = _stage(spark, root, "order_events", [rows, _sentinel(spark, "order_events", (-1, "create", "", FAR, 10**12))])
+    q = orders_stream.start_order_timeouts(stream, f"{root}/paid", f"{root}/timeout", f"{root}/ck",
+                                           disorder="1 hour", available_now=True)
+    q.awaitTermination()
+    got = (spark.read.parquet(f"{root}/paid").unionByName(spark.read.parquet(f"{root}/timeout"))
+           .where("order_id >= 0").drop("batch_id"))
+    assert_same_rows(got.toPandas(), orders.order_timeouts(rows).toPandas())
