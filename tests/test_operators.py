@@ -12,6 +12,7 @@ from eventide.functions.bitmap import bitmap_offset
 from eventide.functions.urls import is_static_resource
 from eventide.operators.arrival import order_ranges, prior_max, running_total
 from eventide.operators.cap import cap_crossings, within_cap
+from eventide.operators.joins import interval_join
 from eventide.operators.neighbours import next_match, previous_rows
 from eventide.operators.ranking import top_n
 from eventide.operators.sliding import sliding_window_aggregate
@@ -104,6 +105,23 @@ def test_next_match_across_blocks(spark):
         assert n == (later[0][1] if later else None)
 
 
+def test_interval_join_equals_all_pairs(spark):
+    rnd = random.Random(11)
+    # One hot key, a null key, null times, negative times and pairs exactly on both bounds.
+    left = [(rnd.choice(["a", "hot", "hot", None]), rnd.choice([None, *range(-20, 60)]), i) for i in range(150)]
+    right = [(rnd.choice(["a", "hot", "hot", "b", None]), rnd.choice([None, *range(-30, 70)]), i) for i in range(150)]
+    left += [("edge", 10, 1000), ("edge", 10, 1000)]
+    right += [("edge", 5, 2000), ("edge", 13, 2001), ("edge", 4, 2002), ("edge", 14, 2003)]
+    ldf = spark.createDataFrame(left, "k string, lt long, lid long")
+    rdf = spark.createDataFrame(right, "k string, rt long, rid long")
+    want = sorted(((lk, lt, lid, rt, rid) for lk, lt, lid in left for rk, rt, rid in right
+                   if lk is not None and lk == rk and lt is not None and rt is not None and lt - 5 <= rt <= lt + 3),
+                  key=repr)
+    for bucket in (None, 1, 3, 100):
+        got = interval_join(ldf, rdf, "k", "lt", "rt", -5, 3, bucket=bucket)
+        assert _rows(got, ["k", "lt", "lid", "rt", "rid"]) == want
+
+
 def test_top_n_breaks_ties_by_key(spark):
     df = spark.createDataFrame([(1, "b", 5), (1, "a", 5), (1, "c", 7), (1, "d", 1), (2, "z", 1)],
                                "w long, key string, cnt long")
