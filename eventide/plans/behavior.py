@@ -7,7 +7,7 @@ record of what happened, and window results must not depend on arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.bitmap import DEFAULT_BITS, bitmap_offset
@@ -90,6 +90,18 @@ def _hourly_views(log: DataFrame) -> DataFrame:
     return views(log).withColumn("window_end", ts_from_seconds(floor_to("epoch_s", HOUR) + HOUR))
 
 
+def item_category_share_hourly(log: DataFrame) -> DataFrame:
+    """Views per category per UTC hour and the category's share of the hour's views,
+    among views with a known category. The hour's total is summed over its category
+    counts, so only one row per (hour, category) moves after the map-side count."""
+    rows = views(log).where(F.col("category_id").isNotNull())
+    counts = (rows.groupBy(ts_from_seconds(floor_to("epoch_s", HOUR)).alias("hour_start"), "category_id")
+              .agg(F.count(F.lit(1)).alias("views")))
+    total = F.sum("views").over(Window.partitionBy("hour_start"))
+    return counts.select("hour_start", "category_id", "views",
+                         (F.col("views").cast("double") / total.cast("double")).alias("share"))
+
+
 def page_views_hourly(log: DataFrame) -> DataFrame:
     """Views per UTC hour."""
     return _hourly_views(log).groupBy("window_end").agg(F.count(F.lit(1)).alias("pv"))
@@ -228,6 +240,10 @@ def run_behavior_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFram
     return behavior_counts_hourly(user_behavior(spark, tables_dir))
 
 
+def run_item_category_share_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return item_category_share_hourly(user_behavior(spark, tables_dir))
+
+
 def run_page_views_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_views_hourly(user_behavior(spark, tables_dir))
 

@@ -125,3 +125,15 @@ REPEAT_VISITS_SQL = f"""
 SELECT window_end, user_id, seq, make_timestamp(epoch_s * 1000000) AS ts
 FROM ({_NUMBERED_VIEWS}) WHERE nth > 1
 """
+
+# Views per category and UTC hour, and each category's share of the hour's categorised views.
+ITEM_CATEGORY_SHARE_HOURLY_SQL = """
+WITH c AS (
+  SELECT make_timestamp(CAST(floor(epoch_s / 3600) AS BIGINT) * 3600 * 1000000) AS hour_start, category_id,
+         count(*) AS views
+  FROM user_behavior WHERE behavior = 'pv' AND epoch_s IS NOT NULL AND category_id IS NOT NULL
+  GROUP BY 1, 2)
+SELECT hour_start, category_id, views,
+       CAST(views AS DOUBLE) / sum(views) OVER (PARTITION BY hour_start) AS share
+FROM c
+"""

@@ -128,6 +128,30 @@ def order_outcomes_hourly(orders: DataFrame, deadline_s: int = DEADLINE_S) -> Da
             .agg(F.count(F.lit(1)).alias("orders"), F.percentile(delay, 0.5).alias("median_delay_s")))
 
 
+def order_payment_delay_percentiles_daily(orders: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)
+                                          ) -> DataFrame:
+    """Creation-to-payment delay per UTC day of creation, for orders with both a create
+    and a pay: the number of such orders and the delay (seconds, first pay minus first
+    create, interpolated) at each quantile. Delays are whole seconds, so the exact
+    percentile keeps one counter per distinct delay, merged map-side, however many
+    orders a day holds."""
+    out = order_outcomes(orders, DEADLINE_S).where(F.col("c_s").isNotNull() & F.col("p_s").isNotNull())
+    delay = (F.col("p_s") - F.col("c_s")).cast("double")
+    day = F.to_date(ts_from_seconds("c_s"))
+    agg = out.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("paid_orders"),
+                                           F.percentile(delay, list(quantiles)).alias("_q"))
+    return agg.select("day", "paid_orders",
+                      *[F.col("_q")[i].alias(f"p{_pct_name(q)}_delay_s") for i, q in enumerate(quantiles)])
+
+
+def _pct_name(q: float) -> str:
+    return f"{q * 100:g}".replace(".", "_")
+
+
+def run_order_payment_delay_percentiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_payment_delay_percentiles_daily(order_events(spark, tables_dir))
+
+
 def run_order_timeouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_timeouts(order_events(spark, tables_dir))
 

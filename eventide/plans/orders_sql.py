@@ -77,3 +77,12 @@ SELECT date_trunc('hour', coalesce(create_ts, pay_ts)) AS hour_start, status, co
        CAST(quantile_cont(epoch(pay_ts) - epoch(create_ts), 0.5) AS DOUBLE) AS median_delay_s
 FROM ({ORDER_STATUS_SQL}) GROUP BY 1, 2
 """
+
+# Creation-to-payment delay quantiles per UTC day of creation, for orders with both events.
+ORDER_PAYMENT_DELAY_PERCENTILES_DAILY_SQL = f"""
+SELECT CAST(create_ts AS DATE) AS day, count(*) AS paid_orders,
+       CAST(quantile_cont(epoch(pay_ts) - epoch(create_ts), 0.5) AS DOUBLE) AS p50_delay_s,
+       CAST(quantile_cont(epoch(pay_ts) - epoch(create_ts), 0.9) AS DOUBLE) AS p90_delay_s,
+       CAST(quantile_cont(epoch(pay_ts) - epoch(create_ts), 0.99) AS DOUBLE) AS p99_delay_s
+FROM ({ORDER_STATUS_SQL}) WHERE create_ts IS NOT NULL AND pay_ts IS NOT NULL GROUP BY 1
+"""
