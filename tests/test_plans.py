@@ -29,3 +29,15 @@ def test_scans_prune_columns_and_push_filters(spark):
     plan = all_jobs()["hot_items"](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<item_id:bigint,behavior:string,epoch_s:bigint>" in plan
     assert "EqualTo(behavior,pv)" in plan
+
+
+def test_revisions_read_the_log_once(spark):
+    # The watermarked requests are materialised once; no branch goes back to the raw log.
+    plan = all_jobs()["hot_url_revisions"](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 0
+
+
+def test_interval_join_keys_on_time_buckets(spark):
+    plan = all_jobs()["matched_payments"](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    join_lines = [line for line in plan.splitlines() if "Join" in line and "tx_id" in line]
+    assert join_lines and all("_bkt" in line for line in join_lines)
