@@ -17,11 +17,27 @@ from eventide.sources.access_log import MALFORMED, OK, parse_access_lines
 from eventide.streaming.runner import batch_folder, start
 
 
+def sliding_counts_stream(rows: DataFrame, key: str, size: str, slide: str, disorder: str) -> DataFrame:
+    """Rows per ``key`` and sliding window of a stream with event time ``ts``.
+
+    Rows are first counted per key and tumbling pane one slide wide; the sliding windows
+    then sum pane counts. A window holds a pane whole or not at all, so each pane is
+    placed by its last instant. Only pane rows, one per key and slide, are copied into
+    the ``size / slide`` windows, instead of every event. Both aggregations follow the
+    watermark, and a window is emitted once it closes. Rows without an event time belong
+    to no window and are left out, as in the batch form.
+    """
+    panes = (rows.where(F.col("ts").isNotNull()).withWatermark("ts", disorder)
+             .groupBy(F.window("ts", slide), key).agg(F.count(F.lit(1)).alias("_n"))
+             .select(F.window_time("window").alias("ts"), key, "_n"))
+    return panes.groupBy(F.window("ts", size, slide), key).agg(F.sum("_n").alias("cnt"))
+
+
 def marketing_by_channel_stream(events: DataFrame, size: str = "1 hour", slide: str = "5 seconds",
                                 disorder: str = "2 minutes") -> DataFrame:
     """Counted marketing events per channel and sliding window, emitted when the window closes."""
-    rows = counted_events(events).withColumn("ts", F.timestamp_millis("epoch_ms")).withWatermark("ts", disorder)
-    counts = rows.groupBy(F.window("ts", size, slide), "channel").agg(F.count(F.lit(1)).alias("cnt"))
+    rows = counted_events(events).withColumn("ts", F.timestamp_millis("epoch_ms"))
+    counts = sliding_counts_stream(rows, "channel", size, slide, disorder)
     return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                          "channel", "cnt")
 
@@ -29,8 +45,8 @@ def marketing_by_channel_stream(events: DataFrame, size: str = "1 hour", slide:
 def ad_clicks_by_province_stream(clicks: DataFrame, size: str = "1 hour", slide: str = "5 seconds",
                                  disorder: str = "1 hour") -> DataFrame:
     """Clicks per province and sliding window, emitted when the window closes."""
-    rows = clicks.withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", disorder)
-    counts = rows.groupBy(F.window("ts", size, slide), "province").agg(F.count(F.lit(1)).alias("cnt"))
+    rows = clicks.withColumn("ts", F.timestamp_seconds("epoch_s"))
+    counts = sliding_counts_stream(rows, "province", size, slide, disorder)
     return counts.select(F.col("window.end").alias("window_end"), "province", "cnt")
 
 

@@ -181,6 +181,23 @@ def test_marketing_stream_closes_windows(spark):
     assert_same_rows(got.toPandas(), marketing.marketing_by_channel(events).toPandas())
 
 
+def test_ad_click_window_stream_equals_batch_over_batches(spark):
+    from eventide.streaming import windows_stream
+
+    root = tempfile.mkdtemp(prefix="ad-windows-")
+    clicks = read_table(spark, data_dir("odd"), "ad_clicks")
+    # Three interleaved micro-batches; a disorder wider than the data drops nothing,
+    # and a far-future click closes every window.
+    parts = [clicks.where(F.col("seq") % 3 == i) for i in range(3)]
+    far = _sentinel(spark, "ad_clicks", (-1, -1, "far", "far", FAR, 10**12))
+    stream = _stage(spark, root, "ad_clicks", [*parts, far])
+    counts = windows_stream.ad_clicks_by_province_stream(stream, disorder="3650 days")
+    q = windows_stream.start_window_counts(counts, f"{root}/out", f"{root}/ck", available_now=True)
+    q.awaitTermination()
+    got = spark.read.parquet(f"{root}/out").where(F.col("province").isNull() | (F.col("province") != "far"))
+    assert_same_rows(got.drop("batch_id").toPandas(), ads.ad_clicks_by_province(clicks).toPandas())
+
+
 def test_order_timeouts_stream_splits_outputs(spark):
     tables = data_dir("odd")
     root = tempfile.mkdtemp(prefix="order-timeouts-")
