@@ -37,15 +37,18 @@ def late_feed_messages(messages: DataFrame, size: int = TOP_WINDOW, slide: int =
                        rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
     """How each message fared: ``on_time`` when all its sliding windows were still open,
     ``late`` when some were, ``too_late`` when none; invalid messages keep their status."""
+    # Invalid messages ride along with a null time, which never advances the watermark,
+    # so the topic is parsed and ordered once for both kinds of message.
     parsed = parse_behavior_messages(messages)
-    invalid = parsed.where(F.col("status") != VALID).select("kafka_partition", "kafka_offset", "status")
-    valid = valid_with_watermark(messages, rows_per_range)
+    valid_time = F.when(F.col("status") == VALID, F.col("epoch_s"))
+    marked = prior_max(parsed, ARRIVAL, valid_time, "wm", rows_per_range, sizing=messages.select(ARRIVAL[0]))
     first_end = floor_to("epoch_s", slide) + slide
     last_end = floor_to("epoch_s", slide) + size
-    status = (F.when(F.col("wm").isNull() | (first_end > F.col("wm")), F.lit("on_time"))
+    status = (F.when(F.col("status") != VALID, F.col("status"))
+              .when(F.col("wm").isNull() | (first_end > F.col("wm")), F.lit("on_time"))
               .when(last_end > F.col("wm"), F.lit("late"))
               .otherwise(F.lit("too_late")))
-    return invalid.unionByName(valid.select("kafka_partition", "kafka_offset", status.alias("status")))
+    return marked.select("kafka_partition", "kafka_offset", status.alias("status"))
 
 
 def hot_items_from_feed(messages: DataFrame, n: int = 3, size: int = TOP_WINDOW, slide: int = TOP_SLIDE,
