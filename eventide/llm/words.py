@@ -41,14 +41,24 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash for each run of ``width`` consecutive word hashes; order matters."""
+    """A hash for each run of ``width`` consecutive word hashes; order matters.
+
+    Runs of 1, 2, 4, ... words are hashed from two halves each, and a run of any width from
+    those that make it up.
+    """
     count = len(hashes) - width + 1
     if count <= 0:
         return np.empty(0, np.uint64)
-    total = np.zeros(count, np.uint64)
-    for i in range(width):
-        total = total * np.uint64(0x2545F4914F6CDD1D) + hashes[i:i + count]
-    return mix(total)
+    factor = np.uint64(0x2545F4914F6CDD1D)
+    total, done, size, runs = np.zeros(count, np.uint64), 0, 1, hashes
+    while size <= width:
+        if width & size:
+            total = mix(total * factor + runs[done:done + count])
+            done += size
+        if 2 * size <= width:
+            runs = mix(runs[:-size] * factor + runs[size:])
+        size *= 2
+    return total
 
 
 def consecutive_groups(batches: Iterable[pd.DataFrame], keys: Sequence[str]) -> Iterator[pd.DataFrame]:
