@@ -183,7 +183,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without those that share a passage of ``width`` words with the benchmark."""
-    return find_contamination(docs, benchmark, width).where(F.size("matches") == 0).select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return find_contamination(rows, benchmark, width).where(F.size("matches") == 0).select("row.*")
 
 
 def run_document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -218,9 +218,12 @@ def _written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the near-duplicates of a kept document; see :func:`near_duplicates`."""
+    """``docs`` without the near-duplicates of a kept document; see :func:`near_duplicates`.
+
+    Of rows that repeat both id and text one stays.
+    """
     dropped = near_duplicates(docs, width, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def run_document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
