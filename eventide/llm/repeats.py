@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.words import consecutive_groups, mix, split_words, window_hashes, word_hashes
+from eventide.llm.words import consecutive_groups, mix, split_words, text_hashes, window_hashes, word_hashes
 from eventide.session import scratch_path, table_path
 
 WINDOW_WORDS = 50
@@ -84,32 +84,37 @@ def _pack(pieces: list[tuple[int, int, int, bytes]]) -> bytes:
     return zstandard.ZstdCompressor(level=3).compress(head + b"\n".join(texts))
 
 
-def _unpack(blob: bytes) -> tuple[np.ndarray, list[bytes]]:
-    """Documents, text keys and first windows as three rows, and the strings."""
+def _unpack(blob: bytes) -> tuple[np.ndarray, bytes]:
+    """Documents, text keys and first windows as three rows, and the strings, one per line."""
     data = zstandard.ZstdDecompressor().decompress(blob)
     count = int.from_bytes(data[:8], "little")
     head = np.frombuffer(data, "<i8", 3 * count, 8).reshape(3, count)
-    return head, data[8 * (3 * count + 1):].split(b"\n")
+    return head, data[8 * (3 * count + 1):]
 
 
 def _repeats_in_bucket(blobs: list[bytes], width: int) -> pd.DataFrame:
     """Word ranges whose windows start in a document with a smaller id, by sorting all windows."""
-    heads, pieces = zip(*map(_unpack, blobs))
+    heads, texts = zip(*map(_unpack, blobs))
     docs, keys, starts = np.concatenate(heads, axis=1)
-    words = [text.split(b" ") for texts in pieces for text in texts]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    first, second = window_keys(word_hashes([w for piece in words for w in piece]), width)
-    windows = lengths - width + 1
-    before = np.cumsum(lengths) - lengths
-    piece = np.repeat(np.arange(len(words)), windows)
+    text = b"\n".join(texts)
+    first, second = window_keys(text_hashes(text), width)
+    breaks = np.frombuffer(text, np.uint8)
+    breaks = np.append(breaks[(breaks == 32) | (breaks == 10)], 10)
+    last = np.flatnonzero(breaks == 10)
+    before = np.append(0, last[:-1] + 1)
+    windows = last - before + 2 - width
+    piece = np.repeat(np.arange(len(docs)), windows)
     place = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
     at = before[piece] + place
     first, second, owner = first[at], second[at], docs[piece]
-    order = np.lexsort((owner, second, first))
-    new = np.append(True, (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0))
-    earliest = owner[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    order = np.argsort(first)
+    alike = np.diff(first[order]) == 0
+    order = order[np.append(alike, False) | np.append(False, alike)]  # all others are the only ones of their kind
+    order = order[np.lexsort((owner[order], second[order], first[order]))]
     repeated = np.zeros(len(piece), bool)
-    repeated[order] = owner[order] > earliest
+    if len(order):
+        new = np.append(True, (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0))
+        repeated[order] = owner[order] > owner[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
     hit = np.flatnonzero(repeated)
     if not len(hit):
         return pd.DataFrame({"doc_id": [], "text_key": [], "start": [], "end": []}, dtype="int64")
@@ -169,7 +174,9 @@ def repeated_ranges(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     found = (docs.mapInPandas(send, "bucket long, blob binary").repartition("bucket").sortWithinPartitions("bucket")
              .mapInPandas(receive, ranges))
     if len(hot):
-        windows = docs.mapInPandas(send_hot, "first long, second long, doc_id long, text_key long, start long")
+        path = scratch_path(docs.sparkSession, "hot-windows")
+        docs.mapInPandas(send_hot, "first long, second long, doc_id long, text_key long, start long").write.parquet(path)
+        windows = docs.sparkSession.read.parquet(path)
         earliest = windows.groupBy("first", "second").agg(F.min("doc_id").alias("earliest"))
         late = windows.join(earliest, ["first", "second"]).where("doc_id > earliest")
         found = found.union(late.select("doc_id", "text_key", "start", F.col("start") + width))

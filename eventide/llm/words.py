@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+WORDS_AT_ONCE = 1 << 15
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -23,21 +26,42 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    """A 64-bit hash per word, the same in every process.
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base``, modulo 2**64."""
+    return np.multiply.accumulate(np.append(np.uint64(1), np.full(count - 1, base, np.uint64)))
+
 
-    Words are laid end to end; the hash is taken over each word's 8-byte blocks, the last
-    one padded with zeros, and its length.
+def text_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash per word of a text whose words are divided by one space or line feed each.
+
+    The same word has the same hash in every process. Each byte stands for a random number,
+    and a word for the polynomial of its numbers: the difference of two running sums over the
+    text, divided by the power at which the word starts.
     """
-    if not words:
+    if not text:
         return np.empty(0, np.uint64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    blocks = np.maximum(1, -(-lengths // 8))
-    starts = np.cumsum(blocks) - blocks
-    data = np.frombuffer(b"".join([w.ljust(n, b"\0") for w, n in zip(words, (blocks * 8).tolist())]), "<u8")
-    order = np.arange(len(data), dtype=np.uint64) - np.repeat(starts, blocks).astype(np.uint64)
-    mixed = mix(data + (order + np.uint64(1)) * np.uint64(_BASE))
-    return mix(np.add.reduceat(mixed, starts) + lengths.astype(np.uint64))
+    data = np.frombuffer(text + b" ", np.uint8)
+    ends = np.flatnonzero((data == 32) | (data == 10))
+    out, begin = np.empty(len(ends), np.uint64), 0
+    for at in range(0, len(ends), WORDS_AT_ONCE):
+        stops = ends[at:at + WORDS_AT_ONCE] - begin
+        size = int(stops[-1]) + 1
+        room = 1 << size.bit_length()
+        sums = np.cumsum(_BYTES[data[begin:begin + size]] * _powers(BASE, room)[:size])
+        starts = np.append(0, stops[:-1] + 1)
+        words = sums[stops - 1] - np.append(np.uint64(0), sums[stops[:-1]])
+        out[at:at + len(stops)] = mix(words * _powers(INVERSE, room)[starts])
+        begin += size
+    return out
+
+
+def word_hashes(words: Sequence[bytes]) -> np.ndarray:
+    """A 64-bit hash per word; words hold no spaces or line feeds."""
+    return text_hashes(b" ".join(words))
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
