@@ -3,7 +3,7 @@
 A stream job's watermark at a row is derived from the largest event time seen before
 that row arrived. In batch this is an exclusive running maximum over arrival order,
 which a plain window function would compute in one task for the whole table. Here the
-arrival order is cut into ranges of roughly equal row counts: each range computes its
+arrival order is cut into ranges of about equal row counts: each range computes its
 own running maximum in parallel, the small table of range maxima is scanned once, and
 each row takes the larger of its in-range value and the maximum of all earlier ranges.
 """
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_RANGE = 1 << 20
 MIN_ROWS_PER_RANGE = 1 << 12     # below this a range is not worth its own task
 RANGES_PER_CORE = 2
-# Range tables up to this many rows are broadcast; larger ones are joined by shuffle.
-BROADCAST_RANGES_LIMIT = 200_000
+MAX_CUTS = 128                   # boundaries taken from the data; finer ranges have equal width in between
 
 
 def prior_max(df: DataFrame, order_cols: Sequence[str], value: Column, out_col: str,
@@ -37,17 +36,8 @@ def prior_max(df: DataFrame, order_cols: Sequence[str], value: Column, out_col:
     Per-range maxima are taken from the running-max window's own output, which shares
     its shuffle, so ``df`` is computed once.
     """
-    lead = F.col(order_cols[0])
-    lead_num = lead.cast("long") if dict(df.dtypes)[order_cols[0]] != "timestamp" else F.unix_micros(lead)
-    source = sizing if sizing is not None else df
-    stats = source.agg(F.min(lead_num).alias("lo"), F.max(lead_num).alias("hi"),
-                       F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return df.withColumn(out_col, F.lit(None).cast(_value_type(df, value)))
-    ranges = _range_count(df, stats["n"], rows_per_range)
-    width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // ranges))
-    staged = (df.withColumn("_v", value)
-              .withColumn("_rng", ((lead_num - F.lit(stats["lo"])) / F.lit(width)).cast("long")))
+    staged = df.withColumn("_v", value).withColumn(
+        "_rng", order_ranges(sizing if sizing is not None else df, order_cols[0], rows_per_range))
     w = Window.partitionBy("_rng").orderBy(*[F.col(c) for c in order_cols])
     if len(order_cols) == 1:
         frame = w.rangeBetween(Window.unboundedPreceding, -1)
@@ -58,8 +48,6 @@ def prior_max(df: DataFrame, order_cols: Sequence[str], value: Column, out_col:
     earlier = range_max.select(
         "_rng",
         F.max("_rmax").over(Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    if ranges <= BROADCAST_RANGES_LIMIT:
-        earlier = F.broadcast(earlier)
     return (within.join(earlier, "_rng", "left")
             .withColumn(out_col, F.greatest(F.col("_in"), F.col("_before")))
             .drop("_v", "_rng", "_in", "_before"))
@@ -74,23 +62,34 @@ def _range_count(df: DataFrame, rows: int, rows_per_range: int) -> int:
     return max(1, by_size, by_cores)
 
 
-def _value_type(df: DataFrame, value: Column) -> str:
-    return df.select(value.alias("v")).schema["v"].dataType.simpleString()
-
-
 def order_ranges(df: DataFrame, order_col: str, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> Column:
-    """A column that cuts a numeric order column into ranges of about ``rows_per_range`` rows.
+    """A column that cuts a numeric or timestamp order column into ranges of about
+    ``rows_per_range`` rows; null values are in the first range.
 
-    The range of a row never decreases along the order, so per-range work can be
-    stitched together in order. One small aggregate over the column sizes the ranges.
+    The range of a row never decreases along the order, so per-range work can be stitched
+    together in order. Boundaries are approximate quantiles, found by one small aggregate
+    over the column, so a value far from all others does not move them. Beyond ``MAX_CUTS``
+    ranges, each stretch between two quantiles is divided into parts of equal width.
     """
-    c = F.col(order_col).cast("long")
-    stats = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
-    if stats is None or not stats["n"]:
+    number = F.unix_micros(order_col) if dict(df.dtypes)[order_col] == "timestamp" else F.col(order_col).cast("long")
+    shares = [i / MAX_CUTS for i in range(MAX_CUTS + 1)]
+    stats = df.agg(F.count(number).alias("n"), F.percentile_approx(number, shares).alias("cuts")).first()
+    if not stats["n"]:
         return F.lit(0).cast("long")
     ranges = _range_count(df, stats["n"], rows_per_range)
-    width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // ranges))
-    return F.floor((c - F.lit(stats["lo"])) / F.lit(width)).cast("long")
+    stretches = min(ranges, MAX_CUTS)
+    cuts = sorted({stats["cuts"][i * MAX_CUTS // stretches] for i in range(stretches)})
+    parts = -(-ranges // stretches)
+    rank = F.lit(0).cast("long")
+    for cut in cuts[1:]:
+        rank = rank + (number >= F.lit(cut)).cast("long")
+    if parts == 1:
+        return F.coalesce(rank, F.lit(0).cast("long"))
+    stops = [*cuts[1:], max(stats["cuts"][-1], cuts[-1]) + 1]
+    starts, widths = F.array(*map(F.lit, cuts)), F.array(*[F.lit(max(1, -(-(b - a) // parts))) for a, b in zip(cuts, stops)])
+    at = (rank + 1).cast("int")
+    part = F.floor((number - F.element_at(starts, at)) / F.element_at(widths, at))
+    return F.coalesce(rank * parts + F.greatest(F.lit(0), F.least(part, F.lit(parts - 1))), F.lit(0)).cast("long")
 
 
 def running_total(df: DataFrame, group: Sequence[str], order_col: str, value: Column, out_col: str,

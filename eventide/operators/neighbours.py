@@ -59,16 +59,14 @@ def next_match(df: DataFrame, keys: Sequence[str], order: Sequence[str], block:
     part = [*keys, "_blk"]
     target = F.when(is_target, F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols]))
     staged = df.withColumn("_blk", block).withColumn("_tgt", target)
-    # Later rows in the same block: strictly greater order key, so copies do not match each other.
-    w_after = (Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
-               .rowsBetween(1, Window.unboundedFollowing))
-    if len(order) == 1:
-        w_after = (Window.partitionBy(*part).orderBy(F.col(order[0]))
-                   .rangeBetween(1, Window.unboundedFollowing))
-    staged = staged.withColumn("_in", F.first("_tgt", ignorenulls=True).over(w_after))
+    # Walking backwards, the last target seen is the nearest later one. With one order column
+    # the frame also passes over copies, which do not match each other.
+    backwards = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
+    seen = (backwards.rangeBetween if len(order) == 1 else backwards.rowsBetween)(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("_in", F.last("_tgt", ignorenulls=True).over(seen))
     firsts = staged.groupBy(*part).agg(F.min("_tgt").alias("_first"))
-    w_later = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(1, Window.unboundedFollowing)
-    later = firsts.select(*part, F.first("_first", ignorenulls=True).over(w_later).alias("_later"))
+    w_later = Window.partitionBy(*keys).orderBy(F.desc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
+    later = firsts.select(*part, F.last("_first", ignorenulls=True).over(w_later).alias("_later"))
     return (staged.join(later, part, "left")
             .withColumn(out_col, F.coalesce(F.col("_in"), F.col("_later")))
             .drop("_blk", "_tgt", "_in", "_later"))

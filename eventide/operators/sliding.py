@@ -7,7 +7,7 @@ them before aggregating, which at 720 windows per row multiplies the shuffle by
 Here rows are first aggregated into panes (one slide wide) per key, with map-side
 partial aggregation. A pane then only marks where its contribution starts and stops
 along the window-end axis: ``+count`` at the first window that holds it and ``-count``
-after the last. A running sum of these marks per key gives every window's total, and
+after the last. A running sum of the marks at each end gives every window's total, and
 each stretch of windows with the same non-zero total is expanded straight into output
 rows. The window-end axis is cut into blocks of at least ``k`` ends, so a pane touches
 at most two blocks and the running sums are partitioned by (key, block): one hot key
@@ -87,15 +87,12 @@ def sliding_window_aggregate(df: DataFrame, keys: Sequence[str], time_col: str |
         F.struct((hi + 1).alias("pos"), *[(-F.col(m)).alias(m) for m in measures]))).alias("_mk"))
     marks = marks.select(*[F.col(c) for c in keys], "_blk", "_mk.*")
     part = [*keys, "_blk"]
-    upto = Window.partitionBy(*part).orderBy("pos").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    after = Window.partitionBy(*part).orderBy("pos").rangeBetween(1, Window.unboundedFollowing)
+    steps = marks.groupBy(*part, "pos").agg(*[F.sum(m).alias(m) for m in measures])
     in_order = Window.partitionBy(*part).orderBy("pos")
-    totals = marks.select(*part, "pos",
-                          F.lag("pos").over(in_order).alias("_prev"),
-                          F.min("pos").over(after).alias("_next"),
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = steps.select(*part, "pos", F.lead("pos").over(in_order).alias("_next"),
                           *[F.sum(m).over(upto).alias(m) for m in measures])
-    runs = totals.where((F.col("_prev").isNull() | (F.col("_prev") != F.col("pos")))
-                        & F.col("_next").isNotNull() & (F.col("cnt") > 0))
+    runs = totals.where(F.col("_next").isNotNull() & (F.col("cnt") > 0))
     out = runs.select(*[F.col(c) for c in keys],
                       F.explode(F.sequence(F.col("pos"), F.col("_next") - 1)).alias("_end"),
                       *measures)

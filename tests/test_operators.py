@@ -161,3 +161,15 @@ def test_window_helpers_keep_plans_distributed(spark):
     w = Window.partitionBy("k").orderBy("t")
     assert df.withColumn("r", F.row_number().over(w)).count() == 50
 
+
+
+def test_one_distant_position_leaves_ranges_balanced(spark):
+    from eventide.operators import arrival
+
+    rows = spark.range(20_000).select(F.col("id").alias("seq")).union(spark.range(1).selectExpr("1000000000000000 AS seq"))
+    for per_range in (1000, 100):
+        ranged = rows.select("seq", arrival.order_ranges(rows, "seq", per_range).alias("r"))
+        sizes = [r["count"] for r in ranged.groupBy("r").count().collect()]
+        assert max(sizes) < 2000 and len(sizes) > 12
+        assert ranged.groupBy("r").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("r").selectExpr(
+            "hi < lead(lo) over (order by r) ok").where("not ok").count() == 0
