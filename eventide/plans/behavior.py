@@ -135,15 +135,18 @@ def approx_unique_visitors_hourly(log: DataFrame, rsd: float = 0.01) -> DataFram
 
 def traffic_hourly(log: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
     """Hourly report: events, views, exact and bitmap visitors, and buyers."""
-    rows = log.where(F.col("epoch_s").isNotNull())
-    is_view = F.col("behavior") == VIEW
-    is_buy = F.col("behavior") == BUY
-    return (rows.groupBy(ts_from_seconds(floor_to("epoch_s", HOUR) + HOUR).alias("window_end"))
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.count(F.when(is_view, F.lit(1))).alias("pv"),
-                 F.countDistinct(F.when(is_view, F.col("user_id"))).alias("uv"),
-                 F.countDistinct(F.when(is_view, bitmap_offset("user_id", bits))).alias("bloom_uv"),
-                 F.countDistinct(F.when(is_buy, F.col("user_id"))).alias("buyers")))
+    kind = lambda wanted: F.count(F.when(F.col("behavior") == wanted, F.lit(1)))
+    # One row per hour and user first: distinct users are then plain counts, and only the
+    # bitmap offsets, which users can share, still need a distinct count.
+    users = (log.where(F.col("epoch_s").isNotNull())
+             .groupBy(ts_from_seconds(floor_to("epoch_s", HOUR) + HOUR).alias("window_end"), "user_id")
+             .agg(F.count(F.lit(1)).alias("events"), kind(VIEW).alias("views"), kind(BUY).alias("buys")))
+    known = F.col("user_id").isNotNull()
+    viewer = (F.col("views") > 0) & known
+    return (users.groupBy("window_end")
+            .agg(F.sum("events").alias("events"), F.sum("views").alias("pv"), F.count_if(viewer).alias("uv"),
+                 F.countDistinct(F.when(viewer, bitmap_offset("user_id", bits))).alias("bloom_uv"),
+                 F.count_if((F.col("buys") > 0) & known).alias("buyers")))
 
 
 def _first_visits(hourly: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ is broker time, then partition, then offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_to, ts_from_seconds
@@ -20,6 +20,13 @@ from eventide.sources.feed import VALID, parse_behavior_messages, render_behavio
 from eventide.sources.tables import behavior_feed, user_behavior
 
 ARRIVAL = ["broker_ts", "kafka_partition", "kafka_offset"]
+# A message may carry any BIGINT as its time. Seconds beyond this have no timestamp: such
+# messages are in no window, and count as this far away for the watermark and for lateness.
+FARTHEST_S = 9_000_000_000_000
+
+
+def _near(seconds: str) -> Column:
+    return F.greatest(F.lit(-FARTHEST_S), F.least(F.lit(FARTHEST_S), F.col(seconds)))
 
 
 def ingest_behavior_feed(messages: DataFrame) -> DataFrame:
@@ -30,7 +37,13 @@ def ingest_behavior_feed(messages: DataFrame) -> DataFrame:
 def valid_with_watermark(messages: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
     """Valid messages with ``wm``: the largest event time of valid messages that arrived earlier."""
     valid = parse_behavior_messages(messages).where(F.col("status") == VALID)
-    return prior_max(valid, ARRIVAL, F.col("epoch_s"), "wm", rows_per_range, sizing=messages.select(ARRIVAL[0]))
+    return prior_max(valid, ARRIVAL, _near("epoch_s"), "wm", rows_per_range, sizing=messages.select(ARRIVAL[0]))
+
+
+def _views(messages: DataFrame, rows_per_range: int) -> DataFrame:
+    """Valid views whose time a window can hold, with the watermark of all valid messages."""
+    return (valid_with_watermark(messages, rows_per_range)
+            .where((F.col("behavior") == VIEW) & F.col("epoch_s").between(-FARTHEST_S, FARTHEST_S)))
 
 
 def late_feed_messages(messages: DataFrame, size: int = TOP_WINDOW, slide: int = TOP_SLIDE,
@@ -40,10 +53,10 @@ def late_feed_messages(messages: DataFrame, size: int = TOP_WINDOW, slide: int =
     # Invalid messages ride along with a null time, which never advances the watermark,
     # so the topic is parsed and ordered once for both kinds of message.
     parsed = parse_behavior_messages(messages)
-    valid_time = F.when(F.col("status") == VALID, F.col("epoch_s"))
+    valid_time = F.when(F.col("status") == VALID, _near("epoch_s"))
     marked = prior_max(parsed, ARRIVAL, valid_time, "wm", rows_per_range, sizing=messages.select(ARRIVAL[0]))
-    first_end = floor_to("epoch_s", slide) + slide
-    last_end = floor_to("epoch_s", slide) + size
+    first_end = floor_to(_near("epoch_s"), slide) + slide
+    last_end = floor_to(_near("epoch_s"), slide) + size
     status = (F.when(F.col("status") != VALID, F.col("status"))
               .when(F.col("wm").isNull() | (first_end > F.col("wm")), F.lit("on_time"))
               .when(last_end > F.col("wm"), F.lit("late"))
@@ -55,7 +68,7 @@ def hot_items_from_feed(messages: DataFrame, n: int = 3, size: int = TOP_WINDOW,
                         rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
     """Top ``n`` viewed items per sliding window, each message counted only in the windows
     that were still open when it arrived."""
-    views = valid_with_watermark(messages, rows_per_range).where(F.col("behavior") == VIEW)
+    views = _views(messages, rows_per_range)
     counts = sliding_window_aggregate(views, ["item_id"], "epoch_s", size, slide,
                                       min_end=F.col("wm") + 1)
     counts = counts.withColumn("window_end", ts_from_seconds("window_end"))
@@ -64,7 +77,7 @@ def hot_items_from_feed(messages: DataFrame, n: int = 3, size: int = TOP_WINDOW,
 
 
 def _counted_hourly_views(messages: DataFrame, rows_per_range: int) -> DataFrame:
-    views = valid_with_watermark(messages, rows_per_range).where(F.col("behavior") == VIEW)
+    views = _views(messages, rows_per_range)
     end = floor_to("epoch_s", HOUR) + HOUR
     return (views.where(F.col("wm").isNull() | (end > F.col("wm")))
             .withColumn("window_end", ts_from_seconds(end)))

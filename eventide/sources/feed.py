@@ -53,7 +53,7 @@ def parse_behavior_messages(messages: DataFrame, keep_value: bool = False) -> Da
                    & F.col("_category_id").isNotNull() & F.col("_epoch_s").isNotNull())
     checked = parsed.withColumn("_ok", F.coalesce(well_formed, F.lit(False)))
     status = (F.when(~F.col("_ok"), F.lit(MALFORMED))
-              .when(F.col("_epoch_s") - F.unix_seconds("broker_ts") > FUTURE_TOLERANCE_S, F.lit(FUTURE))
+              .when(F.col("_epoch_s") > F.unix_seconds("broker_ts") + FUTURE_TOLERANCE_S, F.lit(FUTURE))
               .otherwise(F.lit(VALID)))
 
     def keep(c: str) -> Column:

@@ -17,15 +17,15 @@ T0 = 1558430800
 
 
 def test_login_warnings_by_arrival_and_event_time(spark):
-    # Made-up logins of one account, arriving out of order around a success.
-    rows = [(1035, "a", "fail", T0 + 42, 1), (1035, "a", "fail", T0 + 43, 2), (1035, "a", "success", T0 + 46, 3),
-            (1035, "a", "fail", T0 + 44, 4), (1035, "a", "fail", T0 + 41, 5),
-            (7, "b", "fail", T0, 6), (7, "b", "fail", T0 + 2, 7)]
+    # Made-up logins: one account interrupted by a success, one with failures two seconds apart.
+    rows = [(52, "p", "success", T0 + 3, 10), (52, "p", "fail", T0 + 90, 11), (52, "q", "fail", T0 + 60, 12),
+            (52, "q", "fail", T0 + 61, 13), (52, "p", "success", T0 + 75, 14), (52, "r", "fail", T0 + 91, 15),
+            (9, "s", "fail", T0 + 30, 16), (9, "s", "fail", T0 + 32, 17)]
     df = spark.createDataFrame(rows, LOGINS)
     by_arrival = sorted((r.first_seq, r.last_seq) for r in logins.login_failures_by_arrival(df).collect())
-    assert by_arrival == [(1, 2), (4, 5), (6, 7)]
+    assert by_arrival == [(11, 12), (12, 13), (16, 17)]
     by_time = sorted((r.first_seq, r.last_seq) for r in logins.login_failures(df).collect())
-    assert by_time == [(1, 2), (2, 4), (5, 1)]
+    assert by_time == [(11, 15), (12, 13)]
 
 
 def test_login_bursts_overlap(spark):
@@ -123,9 +123,9 @@ def test_revisions_end_in_final_rankings(spark):
         t = base + dt.timedelta(seconds=sec)
         return (i, f"1.1.1.{i} - - {t:%d/%m/%Y:%H:%M:%S} +0000 GET {url}")
 
-    # Made-up access lines: an on-time stretch, then late lines for windows that already fired.
-    lines = [line(0, 50, "/a"), line(1, 46, "/b"), line(2, 11, "/b"), line(3, 51, "/a"), line(4, 21, "/c"),
-             line(5, 31, "/c"), line(6, 200, "/a"), line(7, 150, "/c")]
+    # Made-up access lines: two minutes of requests, a jump ahead, then stragglers.
+    lines = [line(0, 5, "/home"), line(1, 12, "/cart"), line(2, 75, "/home"), line(3, 7, "/help"), line(4, 118, "/cart"),
+             line(5, 64, "/help"), line(6, 330, "/home"), line(7, 290, "/help"), line(8, 301, "/cart")]
     df = spark.createDataFrame(lines, "line_no long, line string")
     revisions = weblog.hot_url_revisions(df).toPandas()
     final = weblog.hot_urls_with_lateness(df).toPandas()
@@ -134,7 +134,7 @@ def test_revisions_end_in_final_rankings(spark):
     assert got == sorted(map(tuple, final[["window_end", "rank", "url", "cnt"]].astype(str).values.tolist()))
     assert revisions["revision"].max() >= 1
     audit = {r.line_no: r.status for r in weblog.late_access_events(df).collect()}
-    assert audit[0] == "on_time" and audit[2] == "late" and audit[7] == "late"
+    assert audit[0] == "on_time" and audit[3] == "late" and audit[7] == "late"
 
 
 def test_hot_items_window_boundaries(spark):
@@ -144,3 +144,19 @@ def test_hot_items_window_boundaries(spark):
              .orderBy("rank").collect()]
     assert first == [(1, 6, 2), (2, 5, 1)]
     assert got.select("window_end").distinct().count() == 13
+
+
+def test_messages_with_extreme_times_fail_no_feed_job(spark):
+    from eventide.plans import feed
+
+    at = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
+    good = int(at.timestamp())
+    rows = [(0, 0, at, f"1,2,3,pv,{-2**63}"), (0, 1, at, f"1,2,3,pv,{2**63 - 1}"), (0, 2, at, f"1,2,3,pv,{good}"),
+            (0, 3, at, f"1,2,3,pv,{2**63}")]
+    df = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, broker_ts timestamp, value string")
+    assert [r.status for r in feed.ingest_behavior_feed(df).orderBy("kafka_offset").collect()] == [
+        "valid", "future", "valid", "malformed"]
+    assert feed.feed_page_views_hourly(df).collect()[0].pv == 1
+    assert feed.feed_unique_visitors_hourly(df).collect()[0].uv == 1
+    assert feed.hot_items_from_feed(df).count() == 12
+    assert feed.late_feed_messages(df).count() == 4
