@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.ranking import top_n
+from eventide.plans.behavior import VIEW
+from eventide.plans.feed import FARTHEST_S
 from eventide.sources.feed import VALID, parse_behavior_messages
 from eventide.streaming.runner import batch_folder, start
 
-VIEW = "pv"
-
 
 def start_feed_ingest(messages: DataFrame, typed_path: str, quarantine_path: str, checkpoint_path: str,
                       **trigger) -> StreamingQuery:
@@ -40,18 +40,23 @@ def start_feed_ingest(messages: DataFrame, typed_path: str, quarantine_path: str
     return start(messages, write, checkpoint_path, **trigger)
 
 
-def valid_views(messages: DataFrame) -> DataFrame:
-    """Valid view messages with their event time, under the topic's zero-delay watermark."""
+def valid_messages(messages: DataFrame) -> DataFrame:
+    """Valid messages with their event time, under the topic's zero-delay watermark.
+
+    Every valid message moves the watermark, views or not. Jobs therefore count views with
+    a condition: a filter would be pushed below the watermark and hold it back.
+    """
     parsed = parse_behavior_messages(messages)
-    return (parsed.where((F.col("status") == VALID) & (F.col("behavior") == VIEW))
-            .withColumn("ts", F.timestamp_seconds("epoch_s"))
+    return (parsed.where((F.col("status") == VALID) & F.col("epoch_s").between(-FARTHEST_S, FARTHEST_S))
+            .select(F.timestamp_seconds("epoch_s").alias("ts"), "item_id", "user_id",
+                    F.coalesce(F.col("behavior") == VIEW, F.lit(False)).alias("is_view"))
             .withWatermark("ts", "0 seconds"))
 
 
 def hot_item_counts_stream(messages: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
     """Views per item and sliding window, emitted once per window when it closes."""
-    return (valid_views(messages).groupBy(F.window("ts", size, slide), "item_id")
-            .agg(F.count(F.lit(1)).alias("cnt")))
+    return (valid_messages(messages).groupBy(F.window("ts", size, slide), "item_id")
+            .agg(F.count_if("is_view").alias("cnt")).where("cnt > 0"))
 
 
 def start_hot_items_from_feed(messages: DataFrame, rankings_path: str, checkpoint_path: str, n: int = 3,
@@ -68,10 +73,10 @@ def start_hot_items_from_feed(messages: DataFrame, rankings_path: str, checkpoin
 
 def feed_hourly_stream(messages: DataFrame, distinct_users: bool = False) -> DataFrame:
     """Views (or distinct viewing users) per UTC hour, emitted once per hour when it closes."""
-    views = valid_views(messages).withColumn("hour", F.window("ts", "1 hour"))
+    rows = valid_messages(messages).withColumn("hour", F.window("ts", "1 hour"))
     if distinct_users:
-        views = views.dropDuplicates(["hour", "user_id"])
-    out = views.groupBy("hour").agg(F.count(F.lit(1)).alias("n"))
+        rows = rows.dropDuplicates(["hour", "user_id", "is_view"])
+    out = rows.groupBy("hour").agg(F.count_if("is_view").alias("n")).where("n > 0")
     return out.select(F.col("hour.end").alias("window_end"), F.col("n").alias("uv" if distinct_users else "pv"))
 
 

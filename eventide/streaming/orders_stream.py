@@ -6,6 +6,10 @@ a pay that arrives later corrects it to ``paid_late`` while the order is retaine
 reads as ``create_not_found`` after that. A pay with no create is reported when the
 watermark passes its own deadline. Every emitted row carries ``seq_no``, so upserting the
 last row per order keeps the current status in a table.
+
+An outcome is emitted once the watermark has passed the rows it rests on, so an earlier
+create or pay that arrives later, within the allowed disorder, is still taken into account.
+A settled order is kept until a day after its deadline: repeated pays change nothing.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from eventide.workers import ship_by_value
 OUTCOME_SCHEMA = "order_id long, seq_no int, create_ts timestamp, pay_ts timestamp, status string"
 OUTCOME_COLUMNS = ["order_id", "seq_no", "create_ts", "pay_ts", "status"]
 STATE_SCHEMA = "doc string"
+# Spark drops rows at the watermark too; with this delay only rows behind the largest time are.
+ASCENDING = "1 millisecond"
 
 
 def _outcomes_for_order(deadline_s: int, retention_s: int):
@@ -46,33 +52,38 @@ def _outcomes_for_order(deadline_s: int, retention_s: int):
         c = doc["c"][0] if doc["c"] else None
         p = doc["p"][0] if doc["p"] else None
         watermark_s = state.getCurrentWatermarkMs() / 1000.0
+        anchor = c if c is not None else p
+        expires = anchor + deadline_s + retention_s
+        due = expires
         if not doc["final"]:
-            if c is not None and p is not None:
-                if doc["timed_out"]:
-                    if p < c + retention_s:
-                        emit(c, p, "paid_late")
-                    else:
-                        emit(None, p, "create_not_found")
-                elif p < c + deadline_s:
+            # A row up to the watermark can no longer arrive, so what it settles is final.
+            if c is None:
+                due = p + deadline_s
+                if watermark_s >= due:
+                    emit(None, p, "create_not_found")
+                    doc["final"] = True
+            elif p is not None and p < c + deadline_s:
+                due = max(c, p)
+                if watermark_s >= due:
                     emit(c, p, "paid")
-                else:
+                    doc["final"] = True
+            else:
+                due = c + deadline_s
+                if watermark_s >= due and not doc["timed_out"]:
                     emit(c, None, "timeout")
-                    emit(c, p, "paid_late")
-                doc["final"] = True
-            elif c is not None and not doc["timed_out"] and watermark_s >= c + deadline_s:
-                emit(c, None, "timeout")
-                doc["timed_out"] = True
-            elif c is None and p is not None and watermark_s >= p + deadline_s:
-                emit(None, p, "create_not_found")
-                doc["final"] = True
-        anchor = c if c is not None else p
-        expires = anchor + deadline_s + retention_s
-        if watermark_s >= expires or (doc["final"] and watermark_s >= anchor + deadline_s):
+                    doc["timed_out"] = True
+                if doc["timed_out"]:
+                    due = expires if p is None else p
+                    if p is not None and watermark_s >= p:
+                        in_reach = p < c + retention_s
+                        emit(c if in_reach else None, p, "paid_late" if in_reach else "create_not_found")
+                        doc["final"] = True
+        if watermark_s >= expires:
             state.remove()
         else:
             state.update((json.dumps(doc),))
-            due = anchor + deadline_s if not (doc["timed_out"] or doc["final"]) else expires
-            state.setTimeoutTimestamp(max(int(due * 1000), state.getCurrentWatermarkMs() + 1))
+            state.setTimeoutTimestamp(max(int((expires if doc["final"] else due) * 1000),
+                                          state.getCurrentWatermarkMs() + 1))
         frame = pd.DataFrame(out, columns=OUTCOME_COLUMNS)
         frame["create_ts"] = pd.to_datetime(frame["create_ts"], unit="s", utc=True)
         frame["pay_ts"] = pd.to_datetime(frame["pay_ts"], unit="s", utc=True)
@@ -162,7 +173,7 @@ def _matches_for_order(deadline_s: int):
     return step
 
 
-def order_timeouts_stream(orders: DataFrame, deadline_s: int = 900, disorder: str = "0 seconds") -> DataFrame:
+def order_timeouts_stream(orders: DataFrame, deadline_s: int = 900, disorder: str = ASCENDING) -> DataFrame:
     """Streaming ``order_id, create_ts, pay_ts, status`` per create, under an ascending
     watermark by default (rows behind the largest event time seen are dropped)."""
     ship_by_value(__name__)
@@ -174,7 +185,7 @@ def order_timeouts_stream(orders: DataFrame, deadline_s: int = 900, disorder: st
 
 
 def start_order_timeouts(orders: DataFrame, paid_path: str, timeout_path: str, checkpoint_path: str,
-                         deadline_s: int = 900, disorder: str = "0 seconds", **trigger) -> StreamingQuery:
+                         deadline_s: int = 900, disorder: str = ASCENDING, **trigger) -> StreamingQuery:
     """Write paid and timed-out creates to separate outputs, one folder per micro-batch each."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -6,10 +6,11 @@ order (the distributed running maximum of ``prior_max``), and so gives every lin
 watermark the per-line definition asks for. From there:
 
 * every line gets its audit status (``on_time``, ``late``, ``too_late``, ``malformed``);
-* every accepted (line, window) pair adds one to its page's count in that window; the
-  counts of touched windows are upserted, and each touched window gets a complete
-  revised top-N ranking, stored under the batch id, so the newest ranking per window is
-  the current one.
+* every accepted (line, window) pair adds one to its page's count in that window. Each batch
+  writes the counts of all windows that can still change and reads only those of the batch
+  before, so its cost follows the open windows, not the history;
+* a window gets a complete top-N ranking when the watermark closes it, and a revised one for
+  each later batch with accepted late lines. The newest ranking per window is the current one.
 
 All outputs are written per batch id and replaced when a batch is replayed after a
 restart, so the stream resumes from its checkpoint without counting a line twice.
@@ -20,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from eventide.functions.urls import is_page_request
 from eventide.operators.arrival import prior_max
@@ -30,22 +30,20 @@ from eventide.sources.access_log import MALFORMED, OK, parse_access_lines
 from eventide.streaming.runner import batch_folder, start
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        return None
+def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What the batch before wrote; batches are numbered without gaps from 0."""
+    return spark.read.parquet(batch_folder(path, batch_id - 1)) if batch_id else None
 
 
 def start_page_rankings(lines: DataFrame, out_root: str, checkpoint_path: str, n: int = 5,
                         size_ms: int = URL_WINDOW_MS, slide_ms: int = URL_SLIDE_MS,
                         disorder_ms: int = DISORDER_MS, lateness_ms: int = LATENESS_MS, **trigger) -> StreamingQuery:
-    """Maintain ``counts``, ``rankings`` (one revision per touched window and batch),
+    """Maintain ``counts`` of open windows, ``rankings`` (one per closed window and change),
     ``audit`` and the ``carry`` of the largest request time under ``out_root``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carried = _earlier(spark, f"{out_root}/carry", batch_id)
-        before = carried.agg(F.max("max_ms")).first()[0] if carried is not None else None
+        carried = _previous(spark, f"{out_root}/carry", batch_id)
+        before = carried.first()["max_ms"] if carried is not None else None
         parsed = parse_access_lines(batch).persist()
         ok = parsed.where(F.col("status") == OK).withColumn("t_ms", F.unix_millis("ts"))
         seen = prior_max(ok, ["line_no"], F.col("t_ms"), "_seen")
@@ -68,23 +66,23 @@ def start_page_rankings(lines: DataFrame, out_root: str, checkpoint_path: str, n
                  .select("url", F.explode(F.sequence("_first", pane + size_ms, F.lit(slide_ms).cast("long")))
                          .alias("window_end")))
         increments = pairs.groupBy("window_end", "url").agg(F.count(F.lit(1)).alias("add"))
-        touched = increments.select("window_end").distinct()
-        history = _earlier(spark, f"{out_root}/counts", batch_id)
-        if history is not None:
-            latest = (history.join(touched, "window_end", "left_semi").groupBy("window_end", "url")
-                      .agg(F.max_by("cnt", "batch_id").alias("cnt")))
-        else:
-            latest = increments.select("window_end", "url", F.lit(0).cast("long").alias("cnt")).limit(0)
-        counts = (latest.join(increments, ["window_end", "url"], "full_outer")
-                  .select("window_end", "url", (F.coalesce("cnt", F.lit(0)) + F.coalesce("add", F.lit(0))).alias("cnt"))
-                  .persist())
-        counts.join(increments, ["window_end", "url"], "left_semi").write.mode("overwrite").parquet(
-            batch_folder(f"{out_root}/counts", batch_id))
-        ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
+        newest = ok.agg(F.max("t_ms").alias("max_ms")).first()["max_ms"]
+        carry = max((v for v in (before, newest) if v is not None), default=None)
+        old_wm, new_wm = (v - disorder_ms if v is not None else -1 for v in (before, carry))
+        known = _previous(spark, f"{out_root}/counts", batch_id)
+        if known is None:
+            known = increments.select("window_end", "url", F.lit(0).cast("long").alias("cnt")).limit(0)
+        counts = (known.join(increments, ["window_end", "url"], "full_outer")
+                  .select("window_end", "url", (F.coalesce("cnt", F.lit(0)) + F.coalesce("add", F.lit(0))).alias("cnt"),
+                          F.col("add").isNotNull().alias("_new")).persist())
+        (counts.where(F.col("window_end") - 1 + lateness_ms > new_wm).drop("_new")
+         .write.mode("overwrite").parquet(batch_folder(f"{out_root}/counts", batch_id)))
+        changed = counts.groupBy("window_end").agg(F.bool_or("_new").alias("_new")).where(
+            (F.col("window_end") - 1 <= new_wm) & (F.col("_new") | (F.col("window_end") - 1 > old_wm)))
+        ranked = top_n(counts.join(changed.select("window_end"), "window_end", "left_semi"), ["window_end"],
+                       [F.col("cnt").desc(), F.col("url").asc()], n)
         (ranked.select(F.timestamp_millis("window_end").alias("window_end"), "rank", "url", "cnt")
          .write.mode("overwrite").parquet(batch_folder(f"{out_root}/rankings", batch_id)))
-        newest = ok.agg(F.max("t_ms").alias("max_ms")).first()["max_ms"]
-        carry = max(v for v in (before, newest) if v is not None) if (before or newest) is not None else None
         spark.createDataFrame([(carry,)], "max_ms long").write.mode("overwrite").parquet(
             batch_folder(f"{out_root}/carry", batch_id))
         for frame in (counts, lines_wm, parsed):

@@ -93,6 +93,69 @@ def test_order_stream_emits_timeout_then_correction(spark):
     assert [(r.seq_no, r.status) for r in rows] == [(1, "timeout"), (2, "paid_late")]
 
 
+def _outcomes(spark, batches, **options):
+    """Emitted outcome rows of orders 0 and up, each list of made-up rows being one micro-batch."""
+    root = tempfile.mkdtemp(prefix="orders-batches-")
+    frames = [spark.createDataFrame(rows, SCHEMAS["order_events"]) for rows in batches]
+    stream = _stage(spark, root, "order_events", [*frames, _sentinel(spark, "order_events", (-1, "create", "", FAR, 99))])
+    orders_stream.start_order_status_table(stream, f"{root}/table", f"{root}/ck", available_now=True,
+                                           **options).awaitTermination()
+    rows = spark.read.parquet(f"{root}/table").where("order_id >= 0").orderBy("order_id", "seq_no").collect()
+    return [(r.order_id, r.seq_no, r.status, int(r.pay_ts.timestamp()) - T if r.pay_ts else None) for r in rows]
+
+
+T = 1772409600
+
+
+def test_an_earlier_pay_that_arrives_later_counts(spark):
+    got = _outcomes(spark, [[(1, "create", "", T, 0), (1, "pay", "a", T + 1000, 1)], [(1, "pay", "b", T + 500, 2)]])
+    assert got == [(1, 1, "paid", 500)]
+
+
+def test_repeated_late_pays_change_nothing(spark):
+    pay = lambda at, seq: (1, "pay", "a", T + at, seq)
+    clock = lambda at, seq: (2, "create", "", T + at, seq)
+    got = _outcomes(spark, [[(1, "create", "", T, 0)], [clock(3000, 1)], [pay(4000, 2)], [clock(9000, 3)], [pay(9500, 4)],
+                            [clock(20_000, 5)], [pay(19_500, 6)]])
+    assert [row for row in got if row[0] == 1] == [(1, 1, "timeout", None), (1, 2, "paid_late", 4000)]
+
+
+def test_rows_at_the_watermark_are_kept_by_default(spark):
+    root = tempfile.mkdtemp(prefix="orders-ascending-")
+    # Late rows are judged by the watermark of the batch before the last.
+    batches = [[(1, "create", "", T, 0)], [(2, "create", "", T, 1)], [(4, "create", "", T, 2), (3, "create", "", T - 1, 3)],
+               [(1, "pay", "a", T + 9, 4), (4, "pay", "c", T + 9, 5)], [(2, "pay", "b", T + 9, 6)]]
+    frames = [spark.createDataFrame(rows, SCHEMAS["order_events"]) for rows in batches]
+    stream = _stage(spark, root, "order_events", [*frames, _sentinel(spark, "order_events", (-1, "create", "", FAR, 99))])
+    orders_stream.start_order_timeouts(stream, f"{root}/paid", f"{root}/late", f"{root}/ck",
+                                       available_now=True).awaitTermination()
+    assert sorted(r.order_id for r in spark.read.parquet(f"{root}/paid").collect()) == [1, 2, 4]
+    assert spark.read.parquet(f"{root}/late").where("order_id >= 0").count() == 0
+
+
+def test_every_valid_message_moves_the_feed_watermark(spark):
+    import datetime as dt
+
+    root = tempfile.mkdtemp(prefix="feed-clock-")
+    hour = T + 3600
+    message = lambda offset, user, kind, at: (0, offset, dt.datetime.fromtimestamp(FAR, dt.timezone.utc),
+                                              f"{user},7,1,{kind},{at}")
+    # Only a purchase moves the clock past the first hour, one batch ahead of the late view.
+    batches = [[message(0, 1, "pv", T + 10)], [message(1, 2, "buy", hour + 10)], [message(7, 2, "fav", hour + 11)],
+               [message(2, 3, "pv", T + 20)], [message(3, 4, "pv", hour + 20), message(4, 4, "pv", hour + 21)], [message(5, 9, "cart", FAR)],
+               [message(6, 9, "cart", FAR + 1)]]
+    frames = [spark.createDataFrame(rows, SCHEMAS["behavior_feed"]) for rows in batches]
+    stream = _stage(spark, root, "behavior_feed", frames)
+    for distinct, counts in ((False, [(hour, 1), (hour + 3600, 2)]), (True, [(hour, 1), (hour + 3600, 1)])):
+        out = f"{root}/hourly-{distinct}"
+        feed_stream.start_feed_hourly(stream, out, f"{out}-ck", distinct, available_now=True).awaitTermination()
+        got = sorted((int(r[0].timestamp()), r[1]) for r in spark.read.parquet(out).drop("batch_id").collect())
+        assert got == counts
+    feed_stream.start_hot_items_from_feed(stream, f"{root}/rank", f"{root}/rank-ck", available_now=True).awaitTermination()
+    last = spark.read.parquet(f"{root}/rank").where(F.unix_seconds("window_end") == hour).collect()
+    assert [(r["rank"], r.item_id, r.cnt) for r in last] == [(1, 7, 1)]
+
+
 def test_reconciliation_stream_equals_batch(spark):
     tables = data_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="payments-")
@@ -153,10 +216,12 @@ def test_page_rankings_stream_follows_each_line(spark):
     parts = [lines.where(F.col("line_no") < cuts[0]),
              lines.where((F.col("line_no") >= cuts[0]) & (F.col("line_no") < cuts[1])),
              lines.where(F.col("line_no") >= cuts[1])]
+    # A made-up request for a static file, far ahead, closes every window without counting.
+    parts.append(_sentinel(spark, "access_log", (10**12, "1.1.1.1 - - 01/01/2090:00:00:00 +0000 GET /end.css")))
     stream = _stage(spark, root, "access_log", parts)
     q = weblog_stream.start_page_rankings(stream, f"{root}/out", f"{root}/ck", available_now=True)
     q.awaitTermination()
-    assert_same_rows(weblog_stream.read_audit(spark, f"{root}/out").toPandas(),
+    assert_same_rows(weblog_stream.read_audit(spark, f"{root}/out").where(F.col("line_no") < 10**12).toPandas(),
                      weblog.late_access_events(lines).toPandas())
     assert_same_rows(weblog_stream.read_current_rankings(spark, f"{root}/out").toPandas(),
                      weblog.hot_urls_with_lateness(lines).toPandas())
