@@ -8,15 +8,12 @@ reach the full outer join with one row per transaction.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import ts_from_seconds
 from eventide.operators.joins import first_per_key, interval_join
-from eventide.operators.scan import scan_by_key
 from eventide.sources.tables import order_events, payment_receipts
-from eventide.workers import ship_by_value
 
 PAY = "pay"
 MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT = "matched", "unmatched_pay", "unmatched_receipt"
@@ -95,90 +92,6 @@ def matched_payments(orders: DataFrame, receipts: DataFrame, before_s: int = JOI
                         ts_from_seconds("receipt_s").alias("receipt_ts"))
 
 
-_AS_WRITTEN_SCHEMA = ("tx_id string, order_id long, pay_ts timestamp, pay_channel string, "
-                      "receipt_ts timestamp, status string")
-_AS_WRITTEN_COLUMNS = ["tx_id", "order_id", "pay_s", "pay_channel", "receipt_s", "status"]
-
-
-def _replay_transactions(batches):
-    """Run each transaction's events through the waiting-state pairing, in event-time order.
-
-    Rows come sorted by transaction, time, side (pays first) and arrival. A pay pairs with
-    whatever receipt waits and a receipt with whatever pay waits, with no time check; a
-    new arrival on a side overwrites the one waiting there. Each wait sets a timer (pay +
-    5 s, receipt + 3 s) that a match does not cancel: once event time passes it, whatever
-    waits is reported unmatched and the state is cleared.
-    """
-    tx = None
-    pay = receipt = None
-    timers: list[int] = []
-    out: list[tuple] = []
-
-    def fire(until: float) -> None:
-        nonlocal pay, receipt
-        due = sorted(t for t in timers if t < until)
-        for t in due:
-            timers.remove(t)
-            if pay is not None:
-                out.append((tx, pay[0], pay[1], None, None, UNMATCHED_PAY))
-            if receipt is not None:
-                out.append((tx, None, None, receipt[0], receipt[1], UNMATCHED_RECEIPT))
-            pay = receipt = None
-
-    def emit() -> pd.DataFrame:
-        frame = pd.DataFrame(out, columns=_AS_WRITTEN_COLUMNS)
-        out.clear()
-        return pd.DataFrame({
-            "tx_id": frame["tx_id"].astype("object"), "order_id": frame["order_id"].astype("Int64"),
-            "pay_ts": pd.to_datetime(frame["pay_s"].astype("float"), unit="s", utc=True),
-            "pay_channel": frame["pay_channel"].astype("object"),
-            "receipt_ts": pd.to_datetime(frame["receipt_s"].astype("float"), unit="s", utc=True),
-            "status": frame["status"].astype("object")})
-
-    for batch in batches:
-        cols = [batch[c].tolist() for c in ["tx_id", "order_id", "pay_channel", "epoch_s", "side"]]
-        for key, order_id, channel, at, side in zip(*cols):
-            if key != tx:
-                fire(float("inf"))
-                tx, pay, receipt, timers = key, None, None, []
-            fire(at)
-            if side == 0:
-                if receipt is not None:
-                    out.append((tx, order_id, at, receipt[0], receipt[1], MATCHED))
-                    receipt = None
-                else:
-                    pay = (order_id, at)
-                    timers.append(at + RECEIPT_AFTER_S)
-            else:
-                if pay is not None:
-                    out.append((tx, pay[0], pay[1], channel, at, MATCHED))
-                    pay = None
-                else:
-                    receipt = (channel, at)
-                    timers.append(at + RECEIPT_BEFORE_S)
-        yield emit()
-    fire(float("inf"))
-    yield emit()
-
-
-def reconcile_payments_as_written(orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Pairing as the original stream job ran it: whatever waits in state is paired
-    without comparing times, repeated ids overwrite the waiting row, and timers are not
-    cancelled by a match.
-
-    The state machine is sequential per transaction, so transactions are hash-partitioned,
-    sorted, and replayed in one Python pass per partition.
-    """
-    pays = payments(orders).select("tx_id", "order_id", F.lit(None).cast("string").alias("pay_channel"),
-                                   "epoch_s", "seq", F.lit(0).alias("side"))
-    recs = receipts.where(F.col("tx_id").isNotNull()).select(
-        "tx_id", F.lit(None).cast("long").alias("order_id"), "pay_channel", "epoch_s", "seq",
-        F.lit(1).alias("side"))
-    ship_by_value(__name__)
-    return scan_by_key(pays.unionByName(recs), ["tx_id"], ["epoch_s", "side", "seq"],
-                       _replay_transactions, _AS_WRITTEN_SCHEMA)
-
-
 def run_reconcile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_payments(order_events(spark, tables_dir), payment_receipts(spark, tables_dir))
 
@@ -197,7 +110,3 @@ def run_reconciliation_daily_summary(spark: SparkSession, tables_dir: str) -> Da
 
 def run_matched_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matched_payments(order_events(spark, tables_dir), payment_receipts(spark, tables_dir))
-
-
-def run_reconcile_payments_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reconcile_payments_as_written(order_events(spark, tables_dir), payment_receipts(spark, tables_dir))

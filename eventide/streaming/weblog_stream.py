@@ -26,7 +26,7 @@ from eventide.functions.urls import is_page_request
 from eventide.operators.arrival import prior_max
 from eventide.operators.ranking import top_n
 from eventide.plans.weblog import DISORDER_MS, LATENESS_MS, URL_SLIDE_MS, URL_WINDOW_MS
-from eventide.sources.access_log import MALFORMED, OK, parse_access_lines
+from eventide.sources.access_log import MALFORMED, OK, number_lines, parse_access_lines
 from eventide.streaming.runner import batch_folder, start
 
 
@@ -44,7 +44,7 @@ def start_page_rankings(lines: DataFrame, out_root: str, checkpoint_path: str, n
         spark = batch.sparkSession
         carried = _previous(spark, f"{out_root}/carry", batch_id)
         before = carried.first()["max_ms"] if carried is not None else None
-        parsed = parse_access_lines(batch).persist()
+        parsed = parse_access_lines(number_lines(batch, batch_id)).persist()
         ok = parsed.where(F.col("status") == OK).withColumn("t_ms", F.unix_millis("ts"))
         seen = prior_max(ok, ["line_no"], F.col("t_ms"), "_seen")
         if before is not None:

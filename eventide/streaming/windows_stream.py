@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.plans.marketing import counted_events
-from eventide.sources.access_log import MALFORMED, OK, parse_access_lines
+from eventide.sources.access_log import MALFORMED, OK, number_lines, parse_access_lines
 from eventide.streaming.runner import batch_folder, start
 
 
@@ -62,11 +62,13 @@ def start_access_ingest(lines: DataFrame, requests_path: str, malformed_path: st
                         **trigger) -> StreamingQuery:
     """Write parsed requests as a typed table and malformed lines (with ``line_no``) apart."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = number_lines(batch, batch_id).persist()
         parsed = parse_access_lines(batch).persist()
         (parsed.where(F.col("status") == OK).drop("status")
          .write.mode("overwrite").parquet(batch_folder(requests_path, batch_id)))
         (batch.join(parsed.where(F.col("status") == MALFORMED).select("line_no"), "line_no", "left_semi")
          .write.mode("overwrite").parquet(batch_folder(malformed_path, batch_id)))
         parsed.unpersist()
+        batch.unpersist()
 
     return start(lines, write, checkpoint_path, **trigger)

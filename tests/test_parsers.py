@@ -92,3 +92,30 @@ def test_rendered_messages_parse_back(spark):
     back = ingest_behavior_feed(msgs).orderBy("kafka_offset").collect()
     assert (back[0].user_id, back[0].item_id, back[0].category_id, back[0].behavior, back[0].epoch_s) == rows[0][:5]
     assert back[1].status == "malformed" and back[2].status == "malformed"
+
+
+def test_text_logs_keep_broken_lines_apart(spark, tmp_path):
+    from eventide.sources.tables import SCHEMAS
+    from eventide.sources.text_logs import TEXT_LOGS, read_text_log
+
+    # Made-up records: one good line of each log, then one cut short and one with a word for a number.
+    good = {"ad_clicks": "5,6,north,port,1700000000", "login_events": "5,10.0.0.1,fail,1700000000",
+            "order_events": "5,create,,1700000000", "payment_receipts": "t5,card,1700000000"}
+    for name in TEXT_LOGS:
+        (tmp_path / f"{name}.csv").write_text(f"{good[name]}\n7,8\n{good[name][:-10]}soon\n")
+        rows = read_text_log(spark, str(tmp_path / f"{name}.csv"), name).orderBy("seq").collect()
+        assert [r.broken for r in rows] == [None, "7,8", f"{good[name][:-10]}soon"]
+        assert rows[0].epoch_s == 1_700_000_000
+        assert rows[0].__fields__[:-1] == [c.split()[0] for c in SCHEMAS[name].split(", ")]
+
+
+def test_streamed_text_reaches_the_request_table(spark, tmp_path):
+    from eventide.sources.access_log import read_access_text_stream
+    from eventide.streaming.windows_stream import start_access_ingest
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.log").write_text("9.9.9.9 - - 04/03/2026:08:30:00 +0000 GET /x\nnot a request\n")
+    out = [str(tmp_path / name) for name in ("good", "bad", "ck")]
+    start_access_ingest(read_access_text_stream(spark, str(tmp_path / "in")), *out, available_now=True).awaitTermination()
+    assert [r.url for r in spark.read.parquet(out[0]).collect()] == ["/x"]
+    assert [r.line for r in spark.read.parquet(out[1]).collect()] == ["not a request"]

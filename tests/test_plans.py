@@ -1,7 +1,7 @@
 """Plan checks: every analysis plans as distributed Spark operators.
 
-No analysis may pair every row with every row, and Python runs only in the two
-sequential replays, whose state machines have no SQL form.
+No analysis may pair every row with every row, and Python runs only in the replay of
+ranking revisions, which has no SQL form.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import pytest
 from eventide.jobs import all_jobs
 from tests.conftest import data_dir
 
-PYTHON_REPLAYS = {"reconcile_payments_as_written", "hot_url_revisions"}
+PYTHON_REPLAYS = {"hot_url_revisions"}
 SKIP = {"visitor_count_table"}  # runs a stream to completion; its result is a table read
 
 

@@ -81,16 +81,6 @@ def test_reconciliation_bounds(spark):
     assert [p[0] for p in pairs] == ["t0", "t2", "t4"]
 
 
-def test_as_written_pairing_ignores_times(spark):
-    pays = [(1, "pay", "a", 100, 0), (2, "pay", "b", 100, 1), (3, "pay", "b", 101, 2)]
-    recs = [("a", "card", 104, 0), ("b", "card", 200, 1)]
-    got = sorted((x.tx_id, x.status, x.order_id) for x in payments.reconcile_payments_as_written(
-        spark.createDataFrame(pays, ORDERS), spark.createDataFrame(recs, RECEIPTS)).collect())
-    # a: the receipt arrives within the pay's wait. b: the second pay overwrites the first,
-    # the first pay's timer clears the second, and the late receipt waits alone.
-    assert got == [("a", "matched", 1), ("b", "unmatched_pay", 3), ("b", "unmatched_receipt", None)]
-
-
 def test_click_cap_resets_at_midnight(spark):
     midnight = 1772409600
     rows = [(1, 7, "p", "c", midnight - 200 + i, i) for i in range(101)]
