@@ -29,7 +29,7 @@ DIMS = PATH_DIMS + WORD_DIMS + 3
 TRAINING_PAGES, EPOCHS, BATCH, RATE = 2000, 9, 48, 0.012
 PAGES_AT_ONCE = 256
 
-SKIPPED = frozenset("head script style template noscript svg iframe object select textarea".split())
+SKIPPED = frozenset("head title script style template noscript svg iframe object select textarea".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

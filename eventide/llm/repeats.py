@@ -13,7 +13,6 @@ go one by one through an aggregation that combines equal windows before the shuf
 
 from __future__ import annotations
 
-import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 

@@ -138,6 +138,8 @@ def _read_plain(data: bytes, at: int) -> tuple[Record, int]:
     head_end = data.find(b"\r\n\r\n", at)
     if head_end < 0:
         raise Damaged("the headers have no end")
+    if _START.search(data, at + 1, head_end):
+        raise Damaged("the headers run into another record")
     headers = _headers(data[at:head_end])
     length = headers.get("content-length", "")
     if not length.isdecimal():
