@@ -7,7 +7,7 @@ record of what happened, and window results must not depend on arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.bitmap import DEFAULT_BITS, bitmap_offset

@@ -150,3 +150,23 @@ def test_messages_with_extreme_times_fail_no_feed_job(spark):
     assert feed.feed_unique_visitors_hourly(df).collect()[0].uv == 1
     assert feed.hot_items_from_feed(df).count() == 12
     assert feed.late_feed_messages(df).count() == 4
+
+
+def test_distinct_estimates_are_close_to_exact_counts(spark):
+    users = spark.range(6000).selectExpr("id % 4000 AS user_id", "1L AS item_id", "1 AS category_id", "'pv' AS behavior",
+                                         "CASE WHEN id < 5990 THEN 10L ELSE 5000L END AS epoch_s", "id AS seq")
+    rows = behavior.approx_unique_visitors_hourly(users).orderBy("window_end").collect()
+    assert [r.pv for r in rows] == [5990, 10]
+    assert abs(rows[0].uv_estimate - 4000) <= 200 and abs(rows[1].uv_estimate - 10) <= 1
+    lines = spark.range(3000).selectExpr(
+        "id AS line_no", "concat('10.0.', id % 10, '.', id % 200, ' - - 05/03/2026:12:00:00 +0000 GET /p') AS line")
+    row = weblog.approx_url_unique_ips_daily(lines).collect()[0]
+    assert row.views == 3000 and abs(row.ips_estimate - 200) <= 10
+
+
+def test_every_view_updates_the_visitor_count(spark):
+    rows = [(4, 1, 1, "pv", 50, 7), (5, 1, 1, "pv", 40, 8), (4, 1, 1, "pv", 60, 9), (6, 1, 1, "cart", 61, 10),
+            (6, 1, 1, "pv", 3700, 11), (5, 1, 1, "pv", 30, 12)]
+    got = behavior.visitor_count_updates(spark.createDataFrame(rows, BEHAVIOR)).orderBy("seq").collect()
+    assert [(r.seq, r.first_visit, r.uv) for r in got] == [(7, True, 1), (8, True, 2), (9, False, 2), (11, True, 1),
+                                                           (12, False, 2)]
