@@ -28,6 +28,7 @@ PATH_DIMS, WORD_DIMS, HIDDEN = 128, 48, 24
 DIMS = PATH_DIMS + WORD_DIMS + 3
 TRAINING_PAGES, EPOCHS, BATCH, RATE = 2000, 9, 48, 0.012
 PAGES_AT_ONCE = 256
+DEEPEST = 256  # elements nested deeper are read, but are not part of tag paths
 
 SKIPPED = frozenset("head title script style template noscript svg iframe object select textarea".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby "
@@ -69,7 +70,7 @@ class _BlockReader(HTMLParser):
             closes = {"li": "li", "td": "td", "th": "td", "tr": "tr", "dt": "dd", "dd": "dd"}.get(tag, "p")
             if self.open and self.open[-1][0] in (closes, "p"):
                 self.open.pop()
-            if tag not in VOID:
+            if tag not in VOID and len(self.open) < DEEPEST:
                 names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
                 self.open.append((tag, f"{tag} {names}".lower().strip()))
 
