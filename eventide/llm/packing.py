@@ -17,8 +17,10 @@ at this offset. Every document finds its own place from its rank among those of
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -36,16 +38,17 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 LONG_SHARE = 8  # documents over an eighth of a sequence are grouped
 GROUPS = 12
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 # A word whose last letter is followed by digits or signs of ASCII: tokens never span that border.
-_LETTERS_THEN_SIGNS = re.compile(rb"(.*[a-z])([!-&(-@\[-`{-~]+)", re.DOTALL)
+_LETTERS_THEN_SIGNS = re.compile(r"(.*[^\W\d_])([!-&(-@\[-`{-~]+)", re.DOTALL)
 
 
 class WordTokens(dict):
     """Token ids of words as little-endian unsigned 32-bit bytes, worked out once per word.
 
-    For tokenizers that lower-case their input and never join characters across white space.
+    For byte-level tokenizers that lower-case their input and never join characters across
+    white space; a word of lower-case ASCII letters goes straight to such a tokenizer's model.
     A word is looked up in lower case; letters and the signs after them are encoded apart, as
     the letters recur with other signs. Words with an apostrophe or a special token are
     encoded as they are.
@@ -59,17 +62,22 @@ class WordTokens(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
         lowered = word if b"<|" in word else word.lower()
-        parts = _LETTERS_THEN_SIGNS.fullmatch(lowered) if b"<|" not in word and b"'" not in word else None
         if lowered != word:
             ids = self[lowered]
-        elif parts:
-            ids = self[parts[1]] + self[parts[2]]
+        elif word.isalpha():  # of bytes: ASCII letters only
+            ids = self._packed([token.id for token in self.tokenizer.model.tokenize(word.decode())])
         else:
-            encoded = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
+            text = word.decode("utf-8", "replace")
+            parts = None if "<|" in text or "'" in text else _LETTERS_THEN_SIGNS.fullmatch(text)
+            ids = (self[parts[1].encode()] + self[parts[2].encode()] if parts else
+                   self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids))
         self[word] = ids
         return ids
 
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: the tokens of every document, cut if over ``size``.
@@ -79,20 +87,28 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
     the piece.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        text = file.read()
+    tokenizer_id = hashlib.sha256(text.encode()).hexdigest()
+    definition = docs.sparkSession.sparkContext.broadcast(text)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
+        import tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known = WordTokens(Tokenizer.from_str(definition.value))
+        # Worker processes serve many tasks; what one has learnt stays with its tokenizer library.
+        learnt = vars(tokenizers).setdefault("word_tokens", {})
+        if tokenizer_id not in learnt:
+            learnt.clear()
+            learnt[tokenizer_id] = WordTokens(tokenizers.Tokenizer.from_str(definition.value))
+        known = learnt[tokenizer_id]
         end = np.array([END_ID], "<u4").tobytes()
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 rows = []
                 batch = whole.iloc[at:at + 1000]
                 for doc, text in zip(batch["doc_id"], batch["text"]):
-                    words = text.encode("utf-8", "replace").split() if text else []
+                    raw = (text or "").encode("utf-8", "replace")
+                    words = (raw if b"<|" in raw else raw.lower()).split()
                     ids = b"".join([known[word] for word in words]) + end
                     rows += [(doc, start // size, start, min(size, len(ids) // 4 - start),
                               ids[4 * start:4 * (start + size)]) for start in range(0, len(ids) // 4, size)]
