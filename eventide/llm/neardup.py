@@ -10,12 +10,14 @@ Groups of copies may be very large, so nothing ever lists the pairs of a group:
 
 1. Documents with equal words collapse into one representative.
 2. In each band bucket every document is tied to the smallest one. Ties that recur in two
-   or more bands join documents into loose groups.
+   or more bands join documents into loose groups, which hold most links.
 3. A group is cut into blocks of bounded size and documents within a block are linked
    exactly. Some documents, the pivots, are in all blocks of their group and so connect
    what the blocks find.
 4. Documents of a cut group that its largest component did not take in, usually few, are
-   compared with all blocks of their group.
+   compared with all blocks of their group. So are those of a band bucket that several
+   groups meet in: where many documents resemble each other a little, two near-duplicates
+   may have a different smallest document in every bucket and so be in no common group.
 """
 
 from __future__ import annotations
@@ -119,18 +121,19 @@ def link_block(texts: list[str], nodes: np.ndarray, labels: np.ndarray, probes:
     with all others. Overlaps of one document
     with the whole block are counted in one pass over the block's shingles. Documents that
     are already in one component are not compared again, nor is a document whose estimates
-    show no other component near it.
+    show no other component near it. In small blocks counting costs less than estimates.
     """
     sets = [shingle_set(t, width) for t in texts]
     sizes = np.array([len(s) for s in sets], np.int64)
-    rows = registers(sets)
+    rows = registers(sets) if len(sets) > BANDS * ROWS else None
     _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
     label = np.unique(labels, return_inverse=True)[1]
     marked = np.zeros(int(tokens.max()) + 1, np.int64)
     for i in np.flatnonzero(probes).tolist():
         apart = np.flatnonzero(label != label[i])
-        near = apart[estimate_jaccard(rows[apart], rows[i], sizes[apart], sizes[i]) >= percent / 100 - ESTIMATE_MARGIN]
+        near = apart if rows is None else apart[
+            estimate_jaccard(rows[apart], rows[i], sizes[apart], sizes[i]) >= percent / 100 - ESTIMATE_MARGIN]
         if not len(near):
             continue
         own = tokens[starts[i]:starts[i] + sizes[i]]
@@ -172,34 +175,46 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     buckets = heads.select("node", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    ties = (buckets.join(leaders, "band").where("node <> leader").groupBy("node", "leader")
+    shared = written(buckets.join(leaders, "band").select("band", "node", "leader"), "shared-bands")
+    ties = (shared.where("node <> leader").groupBy("node", "leader")
             .agg(F.count(F.lit(1)).alias("shared")).where("shared > 1"))
     groups = connected_components(ties.select(F.col("node").alias("a"), F.col("leader").alias("b")))
 
-    members = groups.join(heads.select("node", "n_shingles", "digest"), "node")
-    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
-    sizes = members.groupBy("component").agg(blocks.cast("int").alias("blocks"), F.count(F.lit(1)).alias("n"))
+    members = (heads.select("node", "n_shingles", "digest").join(shared.select("node").distinct(), "node")
+               .join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")))
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS),
+                        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    sizes = members.groupBy("group").agg(blocks, F.count(F.lit(1)).alias("n"))
     one_in = lambda n, salt: F.pmod(F.xxhash64("digest", F.lit(salt)), n)
-    members = (members.join(sizes, "component")
-               .select("node", F.col("component").alias("group"), "blocks", one_in(F.col("blocks"), 0).alias("block"),
+    members = (members.join(sizes, "group")
+               .select("node", "n_shingles", "group", "n", "blocks", one_in(F.col("blocks"), 0).alias("block"),
                        (one_in(F.ceil(F.col("n") / PIVOTS), 1) == 0).alias("pivot")).dropDuplicates(["node"]))
     texts = written(docs.select(F.col("doc_id").alias("node"), "text").where("doc_id is not null and text is not null")
                     .join(members, "node"), "group-texts")
 
     all_blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
-    first = texts.withColumn("block", F.explode(F.when(F.col("pivot"), all_blocks).otherwise(F.array("block"))))
+    first = texts.where("n > 1").withColumn(
+        "block", F.explode(F.when(F.col("pivot"), all_blocks).otherwise(F.array("block"))))
     first = first.withColumns({"label": F.col("node"), "probe": F.lit(True)})
     links = written(_links(first, ["group", "block"], width, percent), "links")
 
     linked = connected_components(links).withColumnRenamed("component", "linked")
-    cut = (texts.where("blocks > 1").join(linked, "node", "left")
-           .withColumn("label", F.coalesce("linked", "node")).drop("linked", "pivot"))
+    known = (texts.select("node", "n_shingles", "group", "blocks", "block").dropDuplicates(["node"])
+             .join(linked, "node", "left").withColumn("label", F.coalesce("linked", "node")))
+    met = shared.select("band", "node").join(known.select("node", "n_shingles", "group", "label"), "node")
+    mixed = (met.groupBy("band").agg(blocks, F.min("group").alias("least"), F.max("group").alias("most"))
+             .where("least <> most").select("band", "blocks"))
+    across = met.join(mixed, "band").select(F.col("band").alias("group"), "node", "label", "blocks",
+                                            F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
+    cut = written(known.where("blocks > 1").select("group", "node", "label", "blocks", "block").union(across), "cut")
     largest = (cut.groupBy("group", "label").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("group").agg(F.max_by("label", F.struct("n", "label")).alias("largest")))
-    apart = cut.join(largest, "group").where("label <> largest").withColumn("probe_block", F.col("block"))
+    cut = cut.join(largest, "group").withColumn("apart", F.col("label") != F.col("largest"))
+    apart = cut.where("apart").withColumn("probe_block", F.col("block"))
     probes = apart.withColumns({"block": F.explode(all_blocks), "probe": F.lit(True)})
-    others = cut.join(apart.select("group", "probe_block").distinct(), "group").withColumn("probe", F.lit(False))
-    asked = probes.drop("largest").unionByName(others)
+    others = (cut.join(apart.select("group", "probe_block").distinct(), "group")
+              .where("not apart or block <> probe_block").withColumn("probe", F.lit(False)))
+    asked = probes.unionByName(others).join(texts.select("node", "text"), "node")
     late = _links(asked, ["group", "block", "probe_block"], width, percent)
 
     components = connected_components(links.union(late))

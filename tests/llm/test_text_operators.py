@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from eventide.llm import components, decontamination, neardup, repeats
@@ -70,6 +71,23 @@ def test_near_duplicates_equal_brute_force(spark, texts, monkeypatch, width, blo
     assert all(r.kept == (r.doc_id is None or r.doc_id == expected[r.doc_id]) for r in found)
 
 
+def test_near_duplicates_among_many_moderately_similar_texts(spark):
+    """Texts of 50 out of 100 words; every second one repeats 45 words of the text before it."""
+    source = np.random.default_rng(3)
+    has = np.zeros((5000, 100), np.int32)
+    for i in range(0, len(has), 2):
+        order = source.permutation(100)
+        has[i, order[:50]] = has[i + 1, order[5:55]] = 1
+    ids = source.permutation(len(has)).tolist()
+    both = has @ has.T
+    linked = np.argwhere(np.triu(100 * both >= 80 * (100 - both), 1)).tolist()
+    assert linked == [[i, i + 1] for i in range(0, len(has), 2)]
+    rows = [(doc, " ".join(f"w{word}" for word in np.flatnonzero(row))) for doc, row in zip(ids, has)]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1).collect()
+    expected = {ids[i]: min(ids[a], ids[b]) for a, b in linked for i in (a, b)}
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark, texts):
     docs = spark.createDataFrame(texts, SCHEMA)
     left = neardup.drop_near_duplicates(docs)
