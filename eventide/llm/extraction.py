@@ -30,11 +30,29 @@ TRAINING_PAGES, EPOCHS, BATCH, RATE = 2000, 9, 48, 0.012
 PAGES_AT_ONCE = 256
 DEEPEST = 256  # elements nested deeper are read, but are not part of tag paths
 
-SKIPPED = frozenset("head title script style template noscript svg iframe object select textarea".split())
+SKIPPED = frozenset("title script style template noscript svg iframe object select textarea".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SPACE = re.compile(r"\s+")
+# Skipped elements that hold markup: without an end tag they would take the rest of the page along.
+_HOLDERS = re.compile(r"<(/?)(template|noscript|svg|object|select)(?=[\s/>])", re.IGNORECASE | re.ASCII)
+
+
+def _unclosed(html: str) -> set[tuple[int, int]]:
+    """Line and column of the start tags of skipped markup that no end tag belongs to."""
+    waiting: dict[str, list[int]] = {}
+    for tag in _HOLDERS.finditer(html):
+        starts = waiting.setdefault(tag[2].lower(), [])
+        if not tag[1]:
+            starts.append(tag.start())
+        elif starts:
+            starts.pop()
+    out, line, done = set(), 1, 0
+    for at in sorted(at for starts in waiting.values() for at in starts):
+        line, done = line + html.count("\n", done, at), at
+        out.add((line, at - html.rfind("\n", 0, at) - 1))
+    return out
 
 
 class Block(NamedTuple):
@@ -45,8 +63,9 @@ class Block(NamedTuple):
 class _BlockReader(HTMLParser):
     """Collects text between block elements; inline markup does not cut a block."""
 
-    def __init__(self) -> None:
+    def __init__(self, unclosed: set[tuple[int, int]]) -> None:
         super().__init__(convert_charrefs=True)
+        self.unclosed = unclosed
         self.blocks: list[Block] = []
         self.open: list[tuple[str, str]] = []
         self.skipping: str | None = None
@@ -62,7 +81,8 @@ class _BlockReader(HTMLParser):
         if self.skipping:
             return
         if tag in SKIPPED:
-            self.skipping = tag
+            if self.getpos() not in self.unclosed:
+                self.skipping = tag
         elif tag == "br":
             self.parts.append(" ")
         elif tag not in INLINE:
@@ -70,7 +90,7 @@ class _BlockReader(HTMLParser):
             closes = {"li": "li", "td": "td", "th": "td", "tr": "tr", "dt": "dd", "dd": "dd"}.get(tag, "p")
             if self.open and self.open[-1][0] in (closes, "p"):
                 self.open.pop()
-            if tag not in VOID and len(self.open) < DEEPEST:
+            if tag not in VOID and tag != "head" and len(self.open) < DEEPEST:
                 names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
                 self.open.append((tag, f"{tag} {names}".lower().strip()))
 
@@ -92,7 +112,7 @@ class _BlockReader(HTMLParser):
 def read_blocks(html: str | None) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space
     turned into single spaces. Null and empty pages have none."""
-    reader = _BlockReader()
+    reader = _BlockReader(_unclosed(html or ""))
     reader.feed(html or "")
     reader.close()
     reader.finish_block()
