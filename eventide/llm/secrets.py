@@ -78,10 +78,24 @@ def random_spans(run: str, threshold: float, window: int = WINDOW) -> list[tuple
     return spans
 
 
+def _uncovered(start: int, end: int, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The span without the sorted ``known`` ones; parts they cut off need a whole window."""
+    inside = [(a, b) for a, b in known if a < end and start < b]
+    if not inside:
+        return [(start, end)]
+    parts = []
+    for a, b in [*inside, (end, end)]:
+        if a - start >= WINDOW:
+            parts.append((start, a))
+        start = max(start, b)
+    return parts
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """Spans ``(start, end, kind)`` in code points, sorted by start, then by kind as listed.
 
-    Spans found by entropy are reported only where no known format already covers them.
+    Spans found by entropy are reported only where no known format already covers them. What a
+    known format leaves of one counts if it is long enough to be found on its own.
     """
     if not text:
         return []
@@ -107,7 +121,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
                 merged[-1] = (merged[-1][0], max(b, merged[-1][1]))
             else:
                 merged.append((a, b))
-        found += [(a, b, "entropy") for a, b in merged if not any(s < b and a < e for s, e in known)]
+        found += [(*part, "entropy") for a, b in merged for part in _uncovered(a, b, known)]
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
