@@ -83,7 +83,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     placed.withColumn("grown_shard", grown).write.parquet(path)
     slots = number_slots(docs.sparkSession.read.parquet(path), "shard", "copies", ["doc_id", "size", "text_crc32"])
     return slots.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
-                        F.col("slot").cast("int").alias("slot"), "grown_shard")
+                        F.col("slot").cast("long").alias("slot"), "grown_shard")
 
 
 def run_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
