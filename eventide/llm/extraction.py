@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -68,15 +69,21 @@ class _BlockReader(HTMLParser):
         self.unclosed = unclosed
         self.blocks: list[Block] = []
         self.open: list[tuple[str, str]] = []
+        self.names: Counter[str] = Counter()  # of the open elements
         self.skipping: str | None = None
         self.parts: list[str] = []
 
     def finish_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.blocks.append(Block(tuple(element for _, element in self.open), text))
+            self.blocks.append(Block(tuple(element for _, element in self.open[:DEEPEST]), text))
         self.parts = []
 
+    def close_last(self) -> str:
+        name, _ = self.open.pop()
+        self.names[name] -= 1
+        return name
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipping:
             return
@@ -89,10 +96,11 @@ class _BlockReader(HTMLParser):
             self.finish_block()
             closes = {"li": "li", "td": "td", "th": "td", "tr": "tr", "dt": "dd", "dd": "dd"}.get(tag, "p")
             if self.open and self.open[-1][0] in (closes, "p"):
-                self.open.pop()
-            if tag not in VOID and tag != "head" and len(self.open) < DEEPEST:
+                self.close_last()
+            if tag not in VOID and tag != "head":
                 names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
                 self.open.append((tag, f"{tag} {names}".lower().strip()))
+                self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipping:
@@ -100,9 +108,9 @@ class _BlockReader(HTMLParser):
                 self.skipping = None
         elif tag not in INLINE:
             self.finish_block()
-            names = [name for name, _ in self.open]
-            if tag in names:
-                del self.open[len(names) - 1 - names[::-1].index(tag):]
+            if self.names[tag]:
+                while self.close_last() != tag:
+                    pass
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
