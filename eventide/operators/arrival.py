@@ -36,14 +36,16 @@ def prior_max(df: DataFrame, order_cols: Sequence[str], value: Column, out_col:
     Per-range maxima are taken from the running-max window's own output, which shares
     its shuffle, so ``df`` is computed once.
     """
-    staged = df.withColumn("_v", value).withColumn(
-        "_rng", order_ranges(sizing if sizing is not None else df, order_cols[0], rows_per_range))
+    ranges, count = _cut(sizing if sizing is not None else df, order_cols[0], rows_per_range)
+    staged = df.withColumn("_v", value).withColumn("_rng", ranges)
     w = Window.partitionBy("_rng").orderBy(*[F.col(c) for c in order_cols])
     if len(order_cols) == 1:
         frame = w.rangeBetween(Window.unboundedPreceding, -1)
     else:
         frame = w.rowsBetween(Window.unboundedPreceding, -1)
     within = staged.withColumn("_in", F.max("_v").over(frame))
+    if count == 1:      # nothing lies before the only range
+        return within.withColumn(out_col, F.col("_in")).drop("_v", "_rng", "_in")
     range_max = within.groupBy("_rng").agg(F.max("_v").alias("_rmax"))
     earlier = range_max.select(
         "_rng",
@@ -71,11 +73,16 @@ def order_ranges(df: DataFrame, order_col: str, rows_per_range: int = DEFAULT_RO
     over the column, so a value far from all others does not move them. Beyond ``MAX_CUTS``
     ranges, each stretch between two quantiles is divided into parts of equal width.
     """
+    return _cut(df, order_col, rows_per_range)[0]
+
+
+def _cut(df: DataFrame, order_col: str, rows_per_range: int) -> tuple[Column, int]:
+    """The column of :func:`order_ranges` and the number of ranges it cuts."""
     number = F.unix_micros(order_col) if dict(df.dtypes)[order_col] == "timestamp" else F.col(order_col).cast("long")
     shares = [i / MAX_CUTS for i in range(MAX_CUTS + 1)]
     stats = df.agg(F.count(number).alias("n"), F.percentile_approx(number, shares).alias("cuts")).first()
     if not stats["n"]:
-        return F.lit(0).cast("long")
+        return F.lit(0).cast("long"), 1
     ranges = _range_count(df, stats["n"], rows_per_range)
     stretches = min(ranges, MAX_CUTS)
     cuts = sorted({stats["cuts"][i * MAX_CUTS // stretches] for i in range(stretches)})
@@ -84,12 +91,13 @@ def order_ranges(df: DataFrame, order_col: str, rows_per_range: int = DEFAULT_RO
     for cut in cuts[1:]:
         rank = rank + (number >= F.lit(cut)).cast("long")
     if parts == 1:
-        return F.coalesce(rank, F.lit(0).cast("long"))
+        return F.coalesce(rank, F.lit(0).cast("long")), len(cuts)
     stops = [*cuts[1:], max(stats["cuts"][-1], cuts[-1]) + 1]
     starts, widths = F.array(*map(F.lit, cuts)), F.array(*[F.lit(max(1, -(-(b - a) // parts))) for a, b in zip(cuts, stops)])
     at = (rank + 1).cast("int")
     part = F.floor((number - F.element_at(starts, at)) / F.element_at(widths, at))
-    return F.coalesce(rank * parts + F.greatest(F.lit(0), F.least(part, F.lit(parts - 1))), F.lit(0)).cast("long")
+    rank = rank * parts + F.greatest(F.lit(0), F.least(part, F.lit(parts - 1)))
+    return F.coalesce(rank, F.lit(0)).cast("long"), len(cuts) * parts
 
 
 def running_total(df: DataFrame, group: Sequence[str], order_col: str, value: Column, out_col: str,

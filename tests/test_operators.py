@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import subprocess
+import sys
 
 import pandas as pd
 from pyspark.sql import Window
@@ -173,3 +176,15 @@ def test_one_distant_position_leaves_ranges_balanced(spark):
         assert max(sizes) < 2000 and len(sizes) > 12
         assert ranged.groupBy("r").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("r").selectExpr(
             "hi < lead(lo) over (order by r) ok").where("not ok").count() == 0
+
+
+def test_local_session_without_a_checkpoint_folder_gets_one(tmp_path):
+    # A session of its own process, as the setting belongs to the whole context.
+    code = ("from eventide.session import checkpoint_root, get_session, materialize\n"
+            "spark = get_session(master='local[1]', shuffle_partitions=1)\n"
+            "root = checkpoint_root(spark)\n"
+            "assert root == checkpoint_root(spark)\n"
+            "assert materialize(spark.range(3)).count() == 3\n")
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300,
+                          env={**os.environ, "PYTHONPATH": os.getcwd()})
+    assert done.returncode == 0, done.stderr
