@@ -13,6 +13,9 @@ folder of tables:
 * ``quality``         document quality rules learnt from labels
 * ``neardup``         near-duplicate documents
 * ``secrets``         credentials and other high-entropy strings
+* ``lexical``         ranked documents for a few search items
+* ``bytepairs``       byte-level token ids of texts, and back
+* ``phrases``         words that stand together more often than by chance
 """
 
 from eventide.workers import ship_by_value

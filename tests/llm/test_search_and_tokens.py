@@ -11,7 +11,7 @@ from collections import Counter
 
 import pytest
 
-from eventide.llm import bytepairs, lexical
+from eventide.llm import bytepairs, lexical, phrases
 
 ODD_TEXTS = [None, "", " \t\n ", "One", "one", "ONE  two", "x" * 4000, "na " * 3000, "Été — ÉTÉ, été! 世界 😀", "\x1c\x00 .", "a.b,c"]
 
@@ -111,3 +111,45 @@ def test_token_digests(spark, tmp_path, rows, encoding):
         ids = encoding.encode_ordinary(text or "")
         expected.append((doc, len(ids), sha(" ".join(map(str, ids)).encode()), sha((text or "").encode())))
     assert Counter(map(tuple, bytepairs.run_byte_tokens(spark, str(tmp_path)).collect())) == Counter(expected)
+
+
+def _phrases(rows, longest, least, listed):
+    """Phrases by counting every run of words."""
+    grams, sizes = Counter(), Counter()
+    for text, lang in rows:
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split("[.,;:!?\x0A-\x0D]", lowered):
+            words = re.findall("[^\x20\x09]+", piece)
+            sizes[lang or "und"] += len(words)
+            for size in range(1, longest + 1):
+                grams.update((lang or "und", *words[i:i + size]) for i in range(len(words) - size + 1))
+    kept = {gram: a for gram, a in grams.items() if len(gram) > 2 and a >= least}
+    inner = {part for gram, a in kept.items() for start in range(1, len(gram)) for end in range(start + 2, len(gram) + 1)
+             if len(part := (gram[0], *gram[start:end])) < len(gram) and a >= kept[part]}
+    out = []
+    for lang, n in sizes.items():
+        scored = []
+        for gram, a in kept.items():
+            if gram[0] == lang and gram not in inner:
+                cuts = [(1000 * a * n // (grams[gram[:k + 1]] * grams[(lang, *gram[k + 1:])]), k) for k in range(1, len(gram) - 1)]
+                score, k = min(cuts)
+                scored.append((-score, -a, " ".join(gram[1:]).encode(), grams[gram[:k + 1]], grams[(lang, *gram[k + 1:])]))
+        out += [(lang, rank, phrase.decode(), -a, left, right, n, -score)
+                for rank, (score, a, phrase, left, right) in enumerate(sorted(scored)[:listed], 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("shard_words", [50, 10**6])
+def test_collocations_equal_counting_every_phrase(spark, shard_words):
+    source = random.Random(2)
+    fixed = ["New York City hall", "na na na na na na", "à côté de", "x  y\tz"]
+    texts = []
+    for _ in range(200):
+        words = [source.choice(fixed) if source.random() < 0.2 else source.choice("abcdefgh") for _ in range(source.randrange(30))]
+        texts.append(("".join(w + source.choice([" ", " ", " ", ". ", "\n", ",", "\x1c", " !? "]) for w in words),
+                      source.choice(["en", "fr", None, "und"])))
+    texts += [(text, lang) for text in (None, "", ".", "one", " \x0b", "a b" * 300) for lang in ("en", "zz", None)] + texts[:9]
+    docs = spark.createDataFrame([(*row, 5) for row in texts], "text string, lang string, word int").repartition(4)
+    found = phrases.collocations(docs, 4, 12, 50, shard_words)
+    assert sorted(map(tuple, found.collect())) == _phrases(texts, 4, 12, 50)
+    assert phrases.collocations(docs.limit(0)).count() == 0
