@@ -216,10 +216,12 @@ def decode_ids(tokens: DataFrame, ranks_path: str) -> DataFrame:
     kept = schema.names.copy()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content = {rank: token for token, rank in ranks.value.items()}
+        content = np.empty(max(ranks.value.values()) + 1, object)
+        for token, rank in ranks.value.items():
+            content[rank] = token
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(content.__getitem__, ids))
-                     for ids in (v.as_py() for v in batch["ids"])]
+            texts = [b"".join(content[value.values.to_numpy()].tolist()) if value.is_valid else None
+                     for value in batch["ids"]]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(texts, pa.binary())],
                                              [*kept, "decoded"])
 
