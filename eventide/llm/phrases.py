@@ -1,6 +1,6 @@
 """Phrases whose words stand together more often than chance explains.
 
-The corpus is cut into shards of a few million words. Each shard gets an index of its own, and
+The corpus is cut into shards of a million words. Each shard gets an index of its own, and
 Spark sums what the shards count:
 
 1. Words are counted and numbered. A word below the minimum can be in no phrase, so it parts the
@@ -31,7 +31,7 @@ from eventide.session import materialize, scratch_path, table_path
 LONGEST = 5                 # words of a phrase
 LEAST = 100                 # occurrences of a phrase
 LISTED = 2000               # phrases per language
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 SHARDS_PER_TASK_LOG2 = 24
 
@@ -161,10 +161,8 @@ class PhraseIndex:
     @staticmethod
     def _only(words: np.ndarray, start: np.ndarray, times: np.ndarray) -> np.ndarray:
         """The word that fills each range of rows, or 0 if there are several."""
-        borders = np.column_stack([start, start + times]).ravel()
-        padded = np.append(words, 0)
-        least, most = (f.reduceat(padded, borders)[::2] for f in (np.minimum, np.maximum))
-        return np.where(least == most, least, 0)
+        changes = np.append(0, np.cumsum(words[1:] != words[:-1]))
+        return np.where(changes[start] == changes[start + times - 1], words[start], 0)
 
 
 def _number_rows(rows: DataFrame, column: str) -> DataFrame:
