@@ -100,10 +100,11 @@ def _cut(df: DataFrame, order_col: str, rows_per_range: int) -> tuple[Column, in
     return F.coalesce(rank, F.lit(0)).cast("long"), len(cuts) * parts
 
 
-def running_total(df: DataFrame, group: Sequence[str], order_col: str, value: Column, out_col: str,
+def running_total(df: DataFrame, group: Sequence[str], order_col: str | Sequence[str], value: Column, out_col: str,
                   ranges: Column) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` over rows of the same group whose ``order_col``
-    is at most this row's (ties included), for a numeric ``order_col``.
+    is at most this row's (ties included), for a numeric ``order_col``. Several order columns
+    must order the rows totally.
 
     Each (group, range) sums in parallel; totals of earlier ranges come from the small
     table of per-range sums, so a large group is never sorted in one task. The per-range
@@ -112,8 +113,8 @@ def running_total(df: DataFrame, group: Sequence[str], order_col: str, value: Co
     """
     part = [*group, "_rng"]
     staged = df.withColumn("_rng", ranges).withColumn("_val", value)
-    w_in = (Window.partitionBy(*part).orderBy(F.col(order_col))
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    w_in = (Window.partitionBy(*part).orderBy(order_col).rangeBetween if isinstance(order_col, str) else
+            Window.partitionBy(*part).orderBy(*order_col).rowsBetween)(Window.unboundedPreceding, Window.currentRow)
     staged = staged.withColumn("_in", F.sum("_val").over(w_in))
     sums = staged.groupBy(*part).agg(F.max("_in").alias("_rsum"))
     w_before = Window.partitionBy(*group).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)

@@ -70,3 +70,28 @@ def next_match(df: DataFrame, keys: Sequence[str], order: Sequence[str], block:
     return (staged.join(later, part, "left")
             .withColumn(out_col, F.coalesce(F.col("_in"), F.col("_later")))
             .drop("_blk", "_tgt", "_in", "_later"))
+
+
+def previous_match(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, is_target: Column,
+                   cols: Sequence[str], out_col: str, or_same: bool = False) -> DataFrame:
+    """Add struct ``out_col`` holding ``order`` and ``cols`` of the last earlier row of the same
+    key, in ``order``, for which ``is_target`` holds (null when there is none).
+
+    With ``or_same``, rows that are equal in ``order`` match too, the row itself included;
+    there must be one order column then. ``order`` and ``block`` are as for ``next_match``.
+    """
+    if or_same and len(order) > 1:
+        raise ValueError("rows equal in order can only be told apart by one order column")
+    part = [*keys, "_blk"]
+    target = F.when(is_target, F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols]))
+    staged = df.withColumn("_blk", block).withColumn("_tgt", target)
+    forwards = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order])
+    seen = (forwards.rangeBetween if len(order) == 1 else forwards.rowsBetween)(
+        Window.unboundedPreceding, Window.currentRow if or_same else -1)
+    staged = staged.withColumn("_in", F.last("_tgt", ignorenulls=True).over(seen))
+    lasts = staged.groupBy(*part).agg(F.max("_tgt").alias("_last"))
+    w_earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lasts.select(*part, F.last("_last", ignorenulls=True).over(w_earlier).alias("_earlier"))
+    return (staged.join(earlier, part, "left")
+            .withColumn(out_col, F.coalesce(F.col("_in"), F.col("_earlier")))
+            .drop("_blk", "_tgt", "_in", "_earlier"))

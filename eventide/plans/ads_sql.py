@@ -32,6 +32,15 @@ SELECT make_timestamp((p + j) * 5 * 1000000) AS window_end, province, count(*) A
 FROM v CROSS JOIN range(1, 721) AS r(j) GROUP BY p + j, province
 """
 
+# The same as a stream counts them: only in windows that end after all earlier clicks.
+CAPPED_AD_CLICKS_STREAM_SQL = f"""
+WITH w AS (SELECT *, max(epoch_s) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+           FROM ({_NUMBERED})),
+v AS (SELECT province, CAST(floor(epoch_s / 5) AS BIGINT) AS p, wm FROM w WHERE nth <= 100)
+SELECT make_timestamp((p + j) * 5 * 1000000) AS window_end, province, count(*) AS cnt
+FROM v CROSS JOIN range(1, 721) AS r(j) WHERE wm IS NULL OR (p + j) * 5 > wm GROUP BY p + j, province
+"""
+
 # Three most clicked ads per province and UTC day.
 TOP_ADS_BY_PROVINCE_DAILY_SQL = """
 WITH c AS (

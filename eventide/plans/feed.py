@@ -25,7 +25,8 @@ ARRIVAL = ["broker_ts", "kafka_partition", "kafka_offset"]
 FARTHEST_S = 9_000_000_000_000
 
 
-def _near(seconds: str) -> Column:
+def near(seconds: str) -> Column:
+    """An event time for the watermark, no farther than ``FARTHEST_S``."""
     return F.greatest(F.lit(-FARTHEST_S), F.least(F.lit(FARTHEST_S), F.col(seconds)))
 
 
@@ -37,7 +38,7 @@ def ingest_behavior_feed(messages: DataFrame) -> DataFrame:
 def valid_with_watermark(messages: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
     """Valid messages with ``wm``: the largest event time of valid messages that arrived earlier."""
     valid = parse_behavior_messages(messages).where(F.col("status") == VALID)
-    return prior_max(valid, ARRIVAL, _near("epoch_s"), "wm", rows_per_range, sizing=messages.select(ARRIVAL[0]))
+    return prior_max(valid, ARRIVAL, near("epoch_s"), "wm", rows_per_range, sizing=messages.select(ARRIVAL[0]))
 
 
 def _views(messages: DataFrame, rows_per_range: int) -> DataFrame:
@@ -53,10 +54,10 @@ def late_feed_messages(messages: DataFrame, size: int = TOP_WINDOW, slide: int =
     # Invalid messages ride along with a null time, which never advances the watermark,
     # so the topic is parsed and ordered once for both kinds of message.
     parsed = parse_behavior_messages(messages)
-    valid_time = F.when(F.col("status") == VALID, _near("epoch_s"))
+    valid_time = F.when(F.col("status") == VALID, near("epoch_s"))
     marked = prior_max(parsed, ARRIVAL, valid_time, "wm", rows_per_range, sizing=messages.select(ARRIVAL[0]))
-    first_end = floor_to(_near("epoch_s"), slide) + slide
-    last_end = floor_to(_near("epoch_s"), slide) + size
+    first_end = floor_to(near("epoch_s"), slide) + slide
+    last_end = floor_to(near("epoch_s"), slide) + size
     status = (F.when(F.col("status") != VALID, F.col("status"))
               .when(F.col("wm").isNull() | (first_end > F.col("wm")), F.lit("on_time"))
               .when(last_end > F.col("wm"), F.lit("late"))

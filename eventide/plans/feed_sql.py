@@ -78,3 +78,17 @@ SELECT concat_ws(',', coalesce(CAST(user_id AS VARCHAR), ''), coalesce(CAST(item
                  coalesce(CAST(epoch_s AS VARCHAR), '')) AS value
 FROM user_behavior
 """
+
+# Views by visitors whose bit an earlier counted view of the hour has set.
+FEED_REPEAT_VISITS_SQL = f"""
+WITH v AS (
+  SELECT *, (CAST(floor(epoch_s / 3600) AS BIGINT) + 1) * 3600 AS e,
+         list_reduce(list_transform(str_split(CAST(user_id AS VARCHAR), ''), lambda ch: CAST(ascii(ch) AS BIGINT)),
+                     lambda a, x: (a * 61 + x) % 536870912, CAST(0 AS BIGINT)) AS bit
+  FROM ({_VALID_WITH_WATERMARK}) WHERE behavior = 'pv'),
+n AS (SELECT *, row_number() OVER (PARTITION BY e, bit ORDER BY broker_ts, kafka_partition, kafka_offset) AS nth
+      FROM v WHERE w IS NULL OR e > w)
+SELECT kafka_partition, kafka_offset, make_timestamp(e * 1000000) AS window_end, user_id,
+       make_timestamp(epoch_s * 1000000) AS ts
+FROM n WHERE nth > 1
+"""

@@ -69,3 +69,6 @@ WITH c AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY fails DESC, user_id) AS rank FROM c)
 SELECT day, CAST(rank AS INTEGER) AS rank, user_id, fails, ips FROM r WHERE rank <= 10
 """
+
+# The stream in arrival order warns of the same pairs.
+LOGIN_FAILURES_BY_ARRIVAL_STREAM_SQL = LOGIN_FAILURES_BY_ARRIVAL_SQL

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_to
+from eventide.operators.neighbours import previous_match
 from eventide.operators.sliding import sliding_window_aggregate
 from eventide.sources.tables import marketing_events
 
 CHANNEL_WINDOW_MS = 3_600_000   # 1 h
 CHANNEL_SLIDE_MS = 5_000        # 5 s
-UNINSTALL = "UNINSTALL"
+DAY_MS = 86_400_000
+INSTALL, PURCHASE, UNINSTALL = "INSTALL", "PURCHASE", "UNINSTALL"
 
 
 def counted_events(events: DataFrame) -> DataFrame:
@@ -51,6 +53,21 @@ def marketing_users_hourly(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users")))
 
 
+def purchases_by_install_channel(events: DataFrame, block_ms: int = DAY_MS) -> DataFrame:
+    """Purchases and buyers per UTC day, credited to the channel of the user's latest install
+    before the purchase, however long ago; null when there is none."""
+    is_install = (F.col("behavior") == INSTALL) & F.col("channel").isNotNull()
+    rows = events.where((F.col("behavior") == PURCHASE) | is_install)
+    credited = previous_match(rows, ["user_id"], ["epoch_ms", "seq"], floor_to("epoch_ms", block_ms), is_install,
+                              ["channel"], "install").where(F.col("behavior") == PURCHASE)
+    return (credited.groupBy(F.to_date(F.timestamp_millis("epoch_ms")).alias("day"), F.col("install.channel").alias("channel"))
+            .agg(F.count(F.lit(1)).alias("purchases"), F.countDistinct("user_id").alias("buyers")))
+
+
+def run_purchases_by_install_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchases_by_install_channel(marketing_events(spark, tables_dir))
+
+
 def run_marketing_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marketing_by_channel(marketing_events(spark, tables_dir))
 

@@ -78,6 +78,24 @@ SELECT make_timestamp(e * 5000 * 1000) AS window_end, CAST(rank AS INTEGER) AS r
 FROM r WHERE rank <= 5
 """
 
+# The rankings written per micro-batch of 1,000 lines: at a window's close, and at each later gain.
+HOT_URLS_STREAM_REVISIONS_SQL = f"""
+WITH b AS (SELECT *, line_no // 1000 AS m FROM ({_WATERMARKED})),
+x AS (SELECT m, max(max(t)) OVER (ORDER BY m) - 1000 AS reach FROM b GROUP BY m),
+v AS (
+  SELECT m, url, CAST(floor(t / 5000) AS BIGINT) AS p, wm FROM b
+  WHERE method = 'GET' AND NOT (suffix(url, '.css') OR suffix(url, '.js') OR suffix(url, '.png') OR suffix(url, '.ico'))),
+c AS (SELECT m, url, p + j AS e, count(*) AS n FROM v CROSS JOIN range(1, 121) AS r(j)
+      WHERE wm IS NULL OR (p + j) * 5000 - 1 + 60000 > wm GROUP BY m, url, p + j),
+z AS (SELECT e, coalesce((SELECT min(m) FROM x WHERE reach >= e * 5000 - 1), (SELECT max(line_no // 1000) FROM access_log)) AS m
+      FROM (SELECT DISTINCT e FROM c)),
+s AS (SELECT e, m FROM z UNION SELECT c.e, c.m FROM c JOIN z ON c.e = z.e AND c.m > z.m),
+k AS (SELECT s.m, s.e, c.url, CAST(sum(n) AS BIGINT) AS cnt FROM s JOIN c ON c.e = s.e AND c.m <= s.m GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY m, e ORDER BY cnt DESC, url) AS rank FROM k)
+SELECT m AS micro_batch, make_timestamp(e * 5000 * 1000) AS window_end, CAST(rank AS INTEGER) AS rank, url, cnt
+FROM r WHERE rank <= 5
+"""
+
 # On-time, late and too-late lines per UTC hour.
 LATENESS_SUMMARY_HOURLY_SQL = f"""
 SELECT date_trunc('hour', ts) AS hour_start,

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventide.streaming.runner import batch_folder, start
+from eventide.functions.time import ts_from_seconds, utc_day_from_seconds
+from eventide.operators.cap import number_in_group
+from eventide.plans.ads import BLACKLIST_MESSAGE, CAP_GROUP, DAILY_CAP
+from eventide.streaming.runner import batch_folder, previous_batch, start
 from eventide.workers import ship_by_value
 
 CAP_OUT_SCHEMA = ("kind string, user_id long, ad_id long, day date, province string, city string, "
@@ -70,3 +73,31 @@ def start_click_cap(clicks: DataFrame, passed_path: str, blacklist_path: str, ch
         batch.unpersist()
 
     return start(capped_clicks_stream(clicks, cap), write, checkpoint_path, **trigger)
+
+
+def cap_batch(batch: DataFrame, batch_id: int, newest: int | None, out_root: str, cap: int = DAILY_CAP,
+              keep_s: int = 86_400) -> DataFrame:
+    """The clicks of one micro-batch that pass the cap, in order of ``seq``, across batches.
+
+    How often each (user, ad, UTC day) has clicked passes from batch to batch in ``used``
+    under ``out_root``, until ``keep_s`` after the end of its day; warnings of clicks over
+    the cap go to ``blacklist``. A user's clicks beyond the cap are not shuffled.
+    """
+    rows = batch.withColumn("_day", utc_day_from_seconds("epoch_s"))
+    clicked = rows.groupBy(*CAP_GROUP).agg(F.count(F.lit(1)).alias("used"))
+    numbered = number_in_group(rows, CAP_GROUP, ["seq"], cap + 1)
+    known = previous_batch(batch.sparkSession, f"{out_root}/used", batch_id)
+    if known is None:
+        numbered = numbered.withColumn("used", F.lit(0).cast("long"))
+    else:
+        clicked = clicked.unionByName(known).groupBy(*CAP_GROUP).agg(F.sum("used").alias("used"))
+        numbered = numbered.join(known, CAP_GROUP, "left")
+    place = F.col("_nth") + F.coalesce("used", F.lit(0))
+    day_end = F.unix_seconds(F.col("_day").cast("timestamp")) + 86_400
+    (clicked.where(day_end + keep_s > F.lit(newest)).select(*CAP_GROUP, F.least("used", F.lit(cap + 1)).alias("used"))
+     .write.mode("overwrite").parquet(batch_folder(f"{out_root}/used", batch_id)))
+    (numbered.where(place == cap + 1)
+     .select("user_id", "ad_id", F.col("_day").alias("day"), ts_from_seconds("epoch_s").alias("ts"), "seq",
+             F.lit(BLACKLIST_MESSAGE).alias("message"))
+     .write.mode("overwrite").parquet(batch_folder(f"{out_root}/blacklist", batch_id)))
+    return numbered.where(place <= cap)

@@ -6,19 +6,26 @@ time under the topic's watermark (the largest event time seen so far, with no de
 a window closes once the watermark passes its end, is emitted once, and messages for
 closed windows are dropped. Spark moves the watermark between micro-batches, so the
 batch forms in ``eventide.plans.feed`` state the exact per-message result.
+
+``start_visits`` judges each message by those before it, also within a micro-batch, and keeps
+the visitors of open hours in a small table that passes from batch to batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.functions.bitmap import DEFAULT_BITS, bitmap_offset
+from eventide.functions.time import floor_to, ts_from_seconds
+from eventide.operators.arrival import order_ranges, prior_max, running_total
 from eventide.operators.ranking import top_n
-from eventide.plans.behavior import VIEW
-from eventide.plans.feed import FARTHEST_S
+from eventide.plans.behavior import HOUR, VIEW
+from eventide.plans.feed import ARRIVAL, FARTHEST_S, near
 from eventide.sources.feed import VALID, parse_behavior_messages
-from eventide.streaming.runner import batch_folder, start
+from eventide.sources.tables import behavior_feed
+from eventide.streaming.runner import batch_folder, previous_batch, replay, start
 
 
 def start_feed_ingest(messages: DataFrame, typed_path: str, quarantine_path: str, checkpoint_path: str,
@@ -86,3 +93,69 @@ def start_feed_hourly(messages: DataFrame, out_path: str, checkpoint_path: str,
         batch.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
 
     return start(feed_hourly_stream(messages, distinct_users), write, checkpoint_path, **trigger)
+
+
+def start_visits(messages: DataFrame, out_root: str, checkpoint_path: str, bits: int = DEFAULT_BITS,
+                 **trigger) -> StreamingQuery:
+    """Part the views of every UTC hour into first visits and repeats, by the visitors' bitmap.
+
+    Under ``out_root``: ``first`` has each hour's first view per bit, with the hour's visitor
+    count after it; ``repeats`` the other views; ``quarantine`` the messages that are not valid.
+    A view counts while its hour ends after the largest time of all valid messages before
+    it. ``visitors`` holds the bits of hours that are still open; closed hours leave it.
+    """
+    position = [F.col(c) for c in ARRIVAL]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        carried = previous_batch(spark, f"{out_root}/carry", batch_id)
+        before = carried.first()["newest"] if carried is not None else None
+        parsed = parse_behavior_messages(batch, keep_value=True).persist()
+        (parsed.where(F.col("status") != VALID).select(*ARRIVAL, "value", "status")
+         .write.mode("overwrite").parquet(batch_folder(f"{out_root}/quarantine", batch_id)))
+        valid = parsed.where(F.col("status") == VALID)
+        largest = valid.agg(F.max(near("epoch_s"))).first()[0]
+        newest = max((v for v in (before, largest) if v is not None), default=None)
+        marked = prior_max(valid, ARRIVAL, near("epoch_s"), "wm")
+        end = floor_to("epoch_s", HOUR) + HOUR
+        views = (marked.where((F.col("behavior") == VIEW) & F.col("epoch_s").between(-FARTHEST_S, FARTHEST_S))
+                 .withColumn("end_s", end).withColumn("bit", bitmap_offset("user_id", bits))
+                 .where(F.coalesce(F.col("end_s") > F.greatest("wm", F.lit(before).cast("long")), F.lit(True))).persist())
+        first = views.groupBy("end_s", "bit").agg(F.min(F.struct(*position, "user_id", "epoch_s")).alias("first"))
+        known = previous_batch(spark, f"{out_root}/visitors", batch_id)
+        counted = None
+        if known is not None:
+            first = first.join(known, ["end_s", "bit"], "left_anti")
+            counted = known.groupBy("end_s").agg(F.count(F.lit(1)).alias("earlier"))
+        first = first.persist()
+        places = first.select("end_s", "bit", *[F.col(f"first.{c}").alias(f"_{c}") for c in ARRIVAL[1:]])
+        is_first = (F.col("kafka_partition") == F.col("_kafka_partition")) & (F.col("kafka_offset") == F.col("_kafka_offset"))
+        repeats = views.join(places, ["end_s", "bit"], "left").where(~F.coalesce(is_first, F.lit(False)))
+        (repeats.select("kafka_partition", "kafka_offset", ts_from_seconds("end_s").alias("window_end"), "user_id",
+                        ts_from_seconds("epoch_s").alias("ts"))
+         .write.mode("overwrite").parquet(batch_folder(f"{out_root}/repeats", batch_id)))
+        visits = running_total(first.select("end_s", "first.*"), ["end_s"], ARRIVAL, F.lit(1).cast("long"), "uv",
+                               order_ranges(batch, ARRIVAL[0]))
+        if counted is not None:
+            visits = visits.join(counted, "end_s", "left").withColumn("uv", F.col("uv") + F.coalesce("earlier", F.lit(0)))
+        (visits.select("kafka_partition", "kafka_offset", ts_from_seconds("end_s").alias("window_end"), "user_id",
+                       ts_from_seconds("epoch_s").alias("ts"), "uv")
+         .write.mode("overwrite").parquet(batch_folder(f"{out_root}/first", batch_id)))
+        visitors = first.select("end_s", "bit")
+        if known is not None:
+            visitors = visitors.unionByName(known)
+        (visitors.where(F.col("end_s") > F.lit(newest).cast("long"))
+         .write.mode("overwrite").parquet(batch_folder(f"{out_root}/visitors", batch_id)))
+        spark.createDataFrame([(newest,)], "newest long").write.mode("overwrite").parquet(
+            batch_folder(f"{out_root}/carry", batch_id))
+        for frame in (first, views, parsed):
+            frame.unpersist()
+
+    return start(messages, write, checkpoint_path, **trigger)
+
+
+def run_feed_repeat_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views by visitors already seen in their hour, from the topic replayed as a stream."""
+    root = replay(behavior_feed(spark, tables_dir), ARRIVAL[0], lambda rows, root: start_visits(
+        rows, root, f"{root}/checkpoint", available_now=True))
+    return spark.read.parquet(f"{root}/repeats").drop("batch_id")

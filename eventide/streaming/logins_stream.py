@@ -1,11 +1,14 @@
-"""Streaming login-failure warnings in event-time order.
+"""Streaming login-failure warnings, in event-time order and in arrival order.
 
-Rows reach a user's state unsorted, so each user buffers rows until the watermark
+In event-time order, rows reach a user's state unsorted, so each user buffers rows until the watermark
 (largest event time minus the allowed disorder) has passed them; Spark drops rows
 already behind it. Released rows are taken in (time, arrival) order and compared with
 the user's previous released row, so each warning is emitted exactly once, after its
 rows are behind the watermark. A user's state keeps only the buffer and the last row,
 and expires once no future row could pair with that row.
+
+In arrival order nothing is late: a user's state is the last row alone, and a warning is
+emitted as soon as its second failure arrives.
 """
 
 from __future__ import annotations
@@ -13,12 +16,15 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventide.streaming.runner import batch_folder, start
+from eventide.functions.time import ts_from_seconds
+from eventide.plans.logins import ARRIVAL_GAP_S
+from eventide.sources.tables import login_events
+from eventide.streaming.runner import batch_folder, replay, start
 from eventide.workers import ship_by_value
 
 FAIL = "fail"
@@ -79,3 +85,49 @@ def start_login_warnings(logins: DataFrame, warnings_path: str, checkpoint_path:
         batch.write.mode("overwrite").parquet(batch_folder(warnings_path, batch_id))
 
     return start(login_warnings_stream(logins, max_gap_s, disorder), write, checkpoint_path, **trigger)
+
+
+def _failures_in_a_row(max_gap_s: int):
+    """Per user: pairs of failures that arrive one right after the other."""
+    def step(key, batches, state):
+        rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
+        if state.exists:
+            last = pd.DataFrame([state.get], columns=["epoch_s", "failed", "seq"])
+            rows = pd.concat([last, rows[last.columns]])
+        before = rows.shift(1, fill_value=0)
+        warned = rows["failed"] & before["failed"].astype(bool) & (rows["epoch_s"] - before["epoch_s"] <= max_gap_s)
+        newest = rows.iloc[-1]
+        state.update((int(newest["epoch_s"]), bool(newest["failed"]), int(newest["seq"])))
+        yield pd.DataFrame({"user_id": key[0], "first_s": before["epoch_s"][warned], "last_s": rows["epoch_s"][warned],
+                            "first_seq": before["seq"][warned], "last_seq": rows["seq"][warned]})
+
+    return step
+
+
+def login_warnings_by_arrival_stream(logins: DataFrame, max_gap_s: int = ARRIVAL_GAP_S) -> DataFrame:
+    """Streaming warnings for failures of a user that arrive one right after the other, the
+    second at most ``max_gap_s`` later; no row is dropped, however late."""
+    ship_by_value(__name__)
+    failed = F.coalesce((F.col("event_type") == FAIL) & F.col("epoch_s").isNotNull(), F.lit(False))
+    rows = logins.select("user_id", F.coalesce("epoch_s", F.lit(0)).alias("epoch_s"), failed.alias("failed"), "seq")
+    found = rows.groupBy("user_id").applyInPandasWithState(
+        _failures_in_a_row(max_gap_s), "user_id long, first_s long, last_s long, first_seq long, last_seq long",
+        "epoch_s long, failed boolean, seq long", "append", GroupStateTimeout.NoTimeout)
+    return found.select("user_id", ts_from_seconds("first_s").alias("first_fail_ts"),
+                        ts_from_seconds("last_s").alias("last_fail_ts"), "first_seq", "last_seq")
+
+
+def start_login_warnings_by_arrival(logins: DataFrame, warnings_path: str, checkpoint_path: str,
+                                    max_gap_s: int = ARRIVAL_GAP_S, **trigger) -> StreamingQuery:
+    """Append warnings to ``warnings_path``, one folder per micro-batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_folder(warnings_path, batch_id))
+
+    return start(login_warnings_by_arrival_stream(logins, max_gap_s), write, checkpoint_path, **trigger)
+
+
+def run_login_failures_by_arrival_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warnings in arrival order, from the login log replayed as a stream."""
+    root = replay(login_events(spark, tables_dir), "seq", lambda rows, root: start_login_warnings_by_arrival(
+        rows, f"{root}/warnings", f"{root}/checkpoint", available_now=True))
+    return spark.read.parquet(f"{root}/warnings").drop("batch_id")

@@ -27,12 +27,7 @@ from eventide.operators.arrival import prior_max
 from eventide.operators.ranking import top_n
 from eventide.plans.weblog import DISORDER_MS, LATENESS_MS, URL_SLIDE_MS, URL_WINDOW_MS
 from eventide.sources.access_log import MALFORMED, OK, number_lines, parse_access_lines
-from eventide.streaming.runner import batch_folder, start
-
-
-def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """What the batch before wrote; batches are numbered without gaps from 0."""
-    return spark.read.parquet(batch_folder(path, batch_id - 1)) if batch_id else None
+from eventide.streaming.runner import batch_folder, previous_batch, start
 
 
 def start_page_rankings(lines: DataFrame, out_root: str, checkpoint_path: str, n: int = 5,
@@ -42,7 +37,7 @@ def start_page_rankings(lines: DataFrame, out_root: str, checkpoint_path: str, n
     ``audit`` and the ``carry`` of the largest request time under ``out_root``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carried = _previous(spark, f"{out_root}/carry", batch_id)
+        carried = previous_batch(spark, f"{out_root}/carry", batch_id)
         before = carried.first()["max_ms"] if carried is not None else None
         parsed = parse_access_lines(number_lines(batch, batch_id)).persist()
         ok = parsed.where(F.col("status") == OK).withColumn("t_ms", F.unix_millis("ts"))
@@ -69,7 +64,7 @@ def start_page_rankings(lines: DataFrame, out_root: str, checkpoint_path: str, n
         newest = ok.agg(F.max("t_ms").alias("max_ms")).first()["max_ms"]
         carry = max((v for v in (before, newest) if v is not None), default=None)
         old_wm, new_wm = (v - disorder_ms if v is not None else -1 for v in (before, carry))
-        known = _previous(spark, f"{out_root}/counts", batch_id)
+        known = previous_batch(spark, f"{out_root}/counts", batch_id)
         if known is None:
             known = increments.select("window_end", "url", F.lit(0).cast("long").alias("cnt")).limit(0)
         counts = (known.join(increments, ["window_end", "url"], "full_outer")

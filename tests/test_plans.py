@@ -1,7 +1,6 @@
 """Plan checks: every analysis plans as distributed Spark operators.
 
-No analysis may pair every row with every row, and Python runs only in the replay of
-ranking revisions, which has no SQL form.
+No analysis may pair every row with every row, and none runs Python.
 """
 
 from __future__ import annotations
@@ -11,8 +10,9 @@ import pytest
 from eventide.jobs import all_jobs
 from tests.conftest import data_dir
 
-PYTHON_REPLAYS = {"hot_url_revisions"}
-SKIP = {"visitor_count_table"}  # runs a stream to completion; its result is a table read
+# These run a stream to completion; their result is a table read.
+SKIP = {"visitor_count_table", "capped_ad_clicks_stream", "marketing_total_stream", "feed_repeat_visits",
+        "login_failures_by_arrival_stream"}
 
 
 @pytest.mark.parametrize("name", sorted(set(all_jobs()) - SKIP))
@@ -21,8 +21,7 @@ def test_plan_is_distributed(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
-    uses_python = any(op in plan for op in ("MapInPandas", "FlatMapGroupsInPandas", "BatchEvalPython", "ArrowEvalPython"))
-    assert uses_python == (name in PYTHON_REPLAYS)
+    assert not any(op in plan for op in ("MapInPandas", "FlatMapGroupsInPandas", "BatchEvalPython", "ArrowEvalPython"))
 
 
 def test_scans_prune_columns_and_push_filters(spark):

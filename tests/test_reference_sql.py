@@ -9,25 +9,25 @@ import importlib
 
 import pytest
 
+from eventide.jobs import all_jobs
 from tests.conftest import assert_same_rows, data_dir, duck_over
 
-FAMILIES = ["behavior", "feed", "weblog", "marketing", "ads", "logins", "orders", "payments"]
+FAMILIES = ["behavior", "journeys", "feed", "weblog", "marketing", "ads", "logins", "orders", "payments"]
 
 
 def _cases():
     for family in FAMILIES:
         sql = importlib.import_module(f"eventide.plans.{family}_sql")
-        plan = importlib.import_module(f"eventide.plans.{family}")
         for name in sorted(dir(sql)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[:-4].lower()
-                yield pytest.param(plan, query, getattr(sql, name), id=query)
+                yield pytest.param(query, getattr(sql, name), id=query)
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-@pytest.mark.parametrize("plan,query,sql", list(_cases()))
-def test_matches_reference_sql(spark, scale, plan, query, sql):
+@pytest.mark.parametrize("query,sql", list(_cases()))
+def test_matches_reference_sql(spark, scale, query, sql):
     tables = data_dir(scale)
-    actual = getattr(plan, f"run_{query}")(spark, tables).toPandas()
+    actual = all_jobs()[query](spark, tables).toPandas()
     expected = duck_over(tables).sql(sql).df()
     assert_same_rows(actual, expected)

@@ -9,11 +9,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import ads, behavior, feed, logins, orders, payments
 from eventide.sources.tables import SCHEMAS, read_table, read_table_stream
-from eventide.streaming import ads_stream, feed_stream, logins_stream, orders_stream, payments_stream, visitor_table
+from eventide.streaming import (ads_stream, closing_windows, feed_stream, logins_stream, orders_stream, payments_stream,
+                                visitor_table)
+from eventide.streaming.runner import newest_batch, replay
 from tests.conftest import assert_same_rows, data_dir
 
 FAR = 4_000_000_000
@@ -274,3 +277,56 @@ def test_order_timeouts_stream_splits_outputs(spark):
     got = (spark.read.parquet(f"{root}/paid").unionByName(spark.read.parquet(f"{root}/timeout"))
            .where("order_id >= 0").drop("batch_id"))
     assert_same_rows(got.toPandas(), orders.order_timeouts(rows).toPandas())
+
+
+def test_page_rankings_stream_revises_as_stated(spark):
+    from eventide.plans import weblog
+    from eventide.streaming import weblog_stream
+
+    lines = read_table(spark, data_dir("odd"), "access_log")
+    last = lines.agg(F.max("line_no")).first()[0]
+    size = last // 4 + 1
+    # A made-up request for a static file, far ahead in a micro-batch of its own, closes every window.
+    end = (last // size + 1) * size
+    lines = lines.union(_sentinel(spark, "access_log", (end, "1.1.1.1 - - 01/01/2090:00:00:00 +0000 GET /end.css"))).persist()
+    root = tempfile.mkdtemp(prefix="revisions-")
+    parts = [lines.where(F.floor(F.col("line_no") / size) == i) for i in range(end // size + 1)]
+    stream = _stage(spark, root, "access_log", parts)
+    weblog_stream.start_page_rankings(stream, f"{root}/out", f"{root}/ck", available_now=True).awaitTermination()
+    written = spark.read.parquet(f"{root}/out/rankings").select(
+        F.col("batch_id").cast("long").alias("micro_batch"), "window_end", "rank", "url", "cnt")
+    assert_same_rows(written.toPandas(), weblog.hot_urls_stream_revisions(lines, size).toPandas())
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_login_warnings_by_arrival_do_not_depend_on_the_cut(spark, parts):
+    rows = read_table(spark, data_dir("odd"), "login_events").persist()
+    root = replay(rows, "seq", lambda stream, root: logins_stream.start_login_warnings_by_arrival(
+        stream, f"{root}/warnings", f"{root}/ck", available_now=True), parts)
+    found = spark.read.parquet(f"{root}/warnings").drop("batch_id").toPandas()
+    assert_same_rows(found, logins.login_failures_by_arrival(rows).toPandas())
+
+
+def test_capped_counts_write_each_window_once_and_the_blacklist(spark):
+    rows = read_table(spark, data_dir("sf0.001"), "ad_clicks").persist()
+    root = replay(rows, "seq", lambda stream, root: closing_windows.start_capped_province_counts(
+        stream, root, f"{root}/ck", available_now=True), 3)
+    counts = spark.read.parquet(f"{root}/counts")
+    assert counts.select("batch_id").distinct().count() > 1
+    assert counts.groupBy("window_end", "province").count().where("count > 1").count() == 0
+    assert_same_rows(spark.read.parquet(f"{root}/blacklist").drop("batch_id").toPandas(), ads.ad_blacklist(rows).toPandas())
+
+
+def test_visits_of_the_topic_are_counted_and_closed_hours_leave_the_state(spark):
+    messages = read_table(spark, data_dir("odd"), "behavior_feed").persist()
+    root = replay(messages, "broker_ts", lambda stream, root: feed_stream.start_visits(
+        stream, root, f"{root}/ck", available_now=True), 3)
+    first, repeats = (spark.read.parquet(f"{root}/{name}") for name in ("first", "repeats"))
+    views = first.select("window_end").unionAll(repeats.select("window_end")).groupBy("window_end").agg(F.count("*").alias("pv"))
+    assert_same_rows(views.toPandas(), feed.feed_page_views_hourly(messages).toPandas())
+    counted = first.groupBy("window_end").agg(F.max("uv").alias("most"), F.count("*").alias("n"), F.countDistinct("uv").alias("d"))
+    assert counted.where("most <> n or n <> d").count() == 0
+    quarantined = spark.read.parquet(f"{root}/quarantine")
+    assert quarantined.count() == feed.ingest_behavior_feed(messages).where("status <> 'valid'").count()
+    newest = spark.read.parquet(f"{root}/carry").agg(F.max("newest")).first()[0]
+    assert newest_batch(spark, f"{root}/visitors").where(F.col("end_s") <= newest).count() == 0
