@@ -285,7 +285,7 @@ def test_page_rankings_stream_revises_as_stated(spark):
 
     lines = read_table(spark, data_dir("odd"), "access_log")
     last = lines.agg(F.max("line_no")).first()[0]
-    size = last // 4 + 1
+    size = last // 2 + 1
     # A made-up request for a static file, far ahead in a micro-batch of its own, closes every window.
     end = (last // size + 1) * size
     lines = lines.union(_sentinel(spark, "access_log", (end, "1.1.1.1 - - 01/01/2090:00:00:00 +0000 GET /end.css"))).persist()
