@@ -136,10 +136,10 @@ _FOUND = "matches array<struct<item_id:string,item_start:int,start:int,length:in
 
 def _search(docs: DataFrame, part: dict[tuple[bytes, ...], list[str | None]], width: int) -> DataFrame:
     """``docs`` with what a part of the benchmark adds to ``matches`` and ``items``."""
-    shared = docs.sparkSession.sparkContext.broadcast((list(part.values()), suffixes(part, width)))
+    shared = docs.sparkSession.sparkContext.broadcast((list(part.values()), tuple(suffixes(part, width))))
 
     def rows(texts: pd.Series) -> pd.DataFrame:
-        ids, wanted = shared.value
+        ids, wanted = shared.value[0], Suffixes(*shared.value[1])
         matches: list[list[dict]] = [[] for _ in texts]
         items: list[set[str]] = [set() for _ in texts]
         shard: list[list[bytes]] = []

@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.llm.layouts import TELLING_NAMES, Block, training_pages
 from eventide.session import table_path
 
 PATH_DIMS, WORD_DIMS, HIDDEN = 128, 48, 24
@@ -56,11 +57,6 @@ def _unclosed(html: str) -> set[tuple[int, int]]:
     return out
 
 
-class Block(NamedTuple):
-    path: tuple[str, ...]
-    text: str
-
-
 class _BlockReader(HTMLParser):
     """Collects text between block elements; inline markup does not cut a block."""
 
@@ -71,6 +67,7 @@ class _BlockReader(HTMLParser):
         self.open: list[tuple[str, str]] = []
         self.names: Counter[str] = Counter()  # of the open elements
         self.skipping: str | None = None
+        self.skipped = 0  # elements of this name that are open
         self.parts: list[str] = []
 
     def finish_block(self) -> None:
@@ -86,10 +83,11 @@ class _BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipping:
+            self.skipped += tag == self.skipping and self.getpos() not in self.unclosed
             return
         if tag in SKIPPED:
             if self.getpos() not in self.unclosed:
-                self.skipping = tag
+                self.skipping, self.skipped = tag, 1
         elif tag == "br":
             self.parts.append(" ")
         elif tag not in INLINE:
@@ -104,7 +102,8 @@ class _BlockReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipping:
-            if tag == self.skipping:
+            self.skipped -= tag == self.skipping
+            if not self.skipped:
                 self.skipping = None
         elif tag not in INLINE:
             self.finish_block()
@@ -137,19 +136,21 @@ def _hashed(tokens: list[str], dims: int) -> np.ndarray:
     return out
 
 
-@lru_cache(maxsize=20_000)
 def path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """Names on the tag path, each once, and the innermost element once more as such."""
-    names = dict.fromkeys(name for element in path for name in re.findall(r"[a-z]+[1-6]?", element))
+    """Telling names on the tag path, each once, and the innermost element once more as such.
+
+    Other class names, often made by a program, say nothing and would only disturb.
+    """
+    names = dict.fromkeys(name for element in path for name in re.findall(r"[a-z]+[1-6]?", element) if name in TELLING_NAMES)
     return _hashed([*names, f"in:{path[-1].split()[0]}" if path else "in:"], PATH_DIMS)
 
 
-def block_vector(block: Block) -> np.ndarray:
+def block_vector(block: Block, of_path: Callable[[tuple[str, ...]], np.ndarray] = path_vector) -> np.ndarray:
     """Path, distinct words, and whether the block is long, ends a sentence or is as short as a link."""
     words = block.text.lower().split()
     known = _hashed(list(dict.fromkeys(words)), WORD_DIMS)
     shape = (np.log1p(len(words)) / 3, block.text[-1] in ".!?…。", len(words) < 4)
-    return np.concatenate([path_vector(block.path), known / (2 * np.linalg.norm(known) + 1), shape]).astype(np.float32)
+    return np.concatenate([of_path(block.path), known / (2 * np.linalg.norm(known) + 1), shape]).astype(np.float32)
 
 
 class Network(NamedTuple):
@@ -251,14 +252,15 @@ def train(pages: list[tuple[np.ndarray, np.ndarray]], seed: int = 0) -> Network:
     return Network(*network)
 
 
-def label_blocks(pages: list[list[Block]], network: Network) -> list[np.ndarray]:
+def label_blocks(pages: list[list[Block]], network: Network,
+                 of_path: Callable[[tuple[str, ...]], np.ndarray] = path_vector) -> list[np.ndarray]:
     """For each page which blocks are article text. Pages of similar length are read together."""
     out = [np.zeros(0, bool)] * len(pages)
     order = sorted((i for i in range(len(pages)) if pages[i]), key=lambda i: len(pages[i]))
     while order:
         together = max(1, min(PAGES_AT_ONCE, 20_000 // len(pages[order[-1]])))
         chosen, order = order[-together:], order[:-together]
-        inputs, mask = _stack([np.array([block_vector(block) for block in pages[i]]) for i in chosen])
+        inputs, mask = _stack([np.array([block_vector(block, of_path) for block in pages[i]]) for i in chosen])
         score = _judge(inputs, mask, network)[0]
         for column, i in enumerate(chosen):
             out[i] = score[:len(pages[i]), column] > 0.5
@@ -271,19 +273,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     The whole page is read. Pages without any, null and empty ones among them, have an empty
     text. Repeated rows are all kept; other columns are ignored.
     """
-    from eventide.llm.layouts import training_pages
-
     network = train([(np.array([block_vector(block) for block, _ in page]), np.array([label for _, label in page]))
                      for page in training_pages(TRAINING_PAGES)])
-    shared = pages.sparkSession.sparkContext.broadcast(network)
+    shared = pages.sparkSession.sparkContext.broadcast(tuple(network))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        network, of_path = Network(*shared.value), lru_cache(maxsize=20_000)(path_vector)
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch = whole.iloc[at:at + 1000]
                 blocks = [read_blocks(html) for html in batch["html"]]
                 texts = ["\n\n".join(block.text for block, keep in zip(page, kept.tolist()) if keep)
-                         for page, kept in zip(blocks, label_blocks(blocks, shared.value))]
+                         for page, kept in zip(blocks, label_blocks(blocks, network, of_path))]
                 yield pd.DataFrame({"page_id": batch["page_id"].to_numpy(), "url": batch["url"].to_numpy(),
                                     "text": texts, "n_chars": list(map(len, texts))})
 

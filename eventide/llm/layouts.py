@@ -7,8 +7,15 @@ furniture in practice. What they teach is how articles and the parts around them
 from __future__ import annotations
 
 import random
+import re
+from typing import NamedTuple
+
+
+class Block(NamedTuple):
+    """A text block of a page, with the elements around it from the root down."""
+    path: tuple[str, ...]
+    text: str
 
-from eventide.llm.extraction import Block
 
 # Elements that hold articles, and those that hold each kind of page furniture, written as an
 # element name followed by its classes, id or role.
@@ -31,6 +38,10 @@ FURNITURE = {
                  "div replies", "div discussion", "div responses"),
     "share": ("div share", "div social", "ul share", "div follow"),
 }
+_PLAIN = ("html body div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th thead tbody blockquote pre figure figcaption "
+          "title page wrapper container row comment comments body")
+TELLING_NAMES = frozenset(re.findall("[a-z]+[1-6]?", " ".join(
+    [_PLAIN, *ARTICLES, *(place for places in FURNITURE.values() for place in places)])))
 FURNITURE_WORDS = {
     "menu": "home about contact news products services archive next previous".split(),
     "header": "welcome search login menu".split(),
@@ -67,6 +78,14 @@ class _Language:
         return " ".join(words).capitalize() + (self.ending if count > 3 or source.random() < 0.4 else "")
 
 
+def _container(source: random.Random) -> tuple[str, ...]:
+    """Elements around an article: half of them tell what they hold, the others have no class,
+    or are missing altogether. Classes made by a program read like none."""
+    if source.random() < 0.5:
+        return (source.choice(ARTICLES),)
+    return tuple(source.choice(("div", "div", "section")) for _ in range(source.choice((0, 1, 1, 2, 2, 3))))
+
+
 def _article(source: random.Random, language: _Language, path: tuple[str, ...]) -> list[tuple[Block, int]]:
     """A heading, then paragraphs, subheadings, lists, quotes and cells, some of them very short."""
     inner = source.choice(((), (), (), ("div",), ("div body",), ("section",)))
@@ -110,7 +129,7 @@ def training_pages(count: int, seed: int = 0) -> list[list[tuple[Block, int]]]:
         some = lambda kinds, share: [kind for kind in kinds if source.random() < share]
         before = some(("notice", "header", "menu", "menu", "advert", "form", "sidebar"), 0.4)
         after = some(("share", "form", "advert", "comments", "sidebar", "notice", "menu"), 0.35)
-        path = root + source.choice(((), (), ("main",), ("div row",))) + (source.choice(ARTICLES),)
+        path = root + source.choice(((), (), ("main",), ("div row",), ("form",))) + _container(source)
         article = _article(source, language, path)
         for kind in some(("advert", "share", "sidebar", "form", "comments", "notice", "menu"), 0.12):
             at = source.randint(1, len(article))

@@ -38,8 +38,11 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 LONG_SHARE = 8  # documents over an eighth of a sequence are grouped
 GROUPS = 12
-CACHED_WORDS = 800_000
+CACHED_BYTES = 160 << 20    # of words and their ids, per worker process
+ENTRY_BYTES = 170           # what a word takes besides its text and ids
 
+# In lower case this letter ends in a combining dot, which tokens do join to the signs after it.
+DOTTED = "\u0130"
 # A word whose last letter is followed by digits or signs of ASCII: tokens never span that border.
 _LETTERS_THEN_SIGNS = re.compile(r"(.*[^\W\d_])([!-&(-@\[-`{-~]+)", re.DOTALL)
 
@@ -56,11 +59,9 @@ class WordTokens(dict):
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.room = tokenizer, CACHED_BYTES
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
         lowered = word if b"<|" in word else word.lower()
         if lowered != word:
             ids = self[lowered]
@@ -68,10 +69,16 @@ class WordTokens(dict):
             ids = self._packed([token.id for token in self.tokenizer.model.tokenize(word.decode())])
         else:
             text = word.decode("utf-8", "replace")
-            parts = None if "<|" in text or "'" in text else _LETTERS_THEN_SIGNS.fullmatch(text)
+            parts = None if "<|" in text or "'" in text or DOTTED in text else _LETTERS_THEN_SIGNS.fullmatch(text)
             ids = (self[parts[1].encode()] + self[parts[2].encode()] if parts else
                    self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids))
-        self[word] = ids
+        size = ENTRY_BYTES + len(word) + len(ids)
+        if size > self.room:
+            self.clear()
+            self.room = CACHED_BYTES
+        if size <= self.room:
+            self[word] = ids
+            self.room -= size
         return ids
 
     @staticmethod

@@ -27,7 +27,7 @@ from eventide.session import scratch_path, table_path
 
 WINDOW_WORDS = 50
 MINIMISER_WORDS = 8
-BUCKETS_PER_PARTITION = 8
+STRINGS_PER_BUCKET = 8000
 HOT_SHARE, HOT_LEAST = 1000, 1000
 PACKED_BYTES = 48 << 20
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
@@ -59,21 +59,24 @@ def window_keys(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]
             window_hashes(mix(hashes ^ _SECOND), width).view(np.int64))
 
 
-def _hot_minimisers(docs: DataFrame, width: int) -> list[int]:
-    """Minimisers with over a thousandth of all strings: at most a thousand."""
+def _minimisers(docs: DataFrame, width: int) -> tuple[list[int], int]:
+    """Minimisers with over a thousandth of all strings that share theirs, at most a thousand,
+    and the number of all strings."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [super_kmers(word_hashes(split_words(text)), width)[0] for text in batch["text"]]
             values, counts = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
             yield pd.DataFrame({"minimiser": values, "n": counts})
+            yield pd.DataFrame({"minimiser": pd.array([None], "Int64"), "n": [counts.sum()]})
 
     path = scratch_path(docs.sparkSession, "minimisers")
     (docs.select("text").mapInPandas(count, "minimiser long, n long")
-     .groupBy("minimiser").agg(F.sum("n").alias("n")).where("n > 1").write.parquet(path))
+     .groupBy("minimiser").agg(F.sum("n").alias("n")).where("n > 1 or minimiser is null").write.parquet(path))
     counts = docs.sparkSession.read.parquet(path)
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    hot = counts.where(F.col("n") > max(total // HOT_SHARE, HOT_LEAST)).select("minimiser")
-    return [row[0] for row in hot.collect()]
+    shared, strings = (value or 0 for value in counts.agg(
+        F.sum(F.when(F.col("minimiser").isNotNull(), F.col("n"))), F.sum(F.when(F.col("minimiser").isNull(), F.col("n")))).first())
+    hot = counts.where(F.col("minimiser").isNotNull() & (F.col("n") > max(shared // HOT_SHARE, HOT_LEAST)))
+    return [row[0] for row in hot.select("minimiser").collect()], strings
 
 
 def _pack(pieces: list[tuple[int, int, int, bytes]]) -> bytes:
@@ -131,8 +134,8 @@ def repeated_ranges(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     ``docs`` has ``doc_id, text, text_key``. A range may be cut into several that touch or
     overlap. Documents with fewer words than a window have none.
     """
-    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = np.array(sorted(_hot_minimisers(docs, width)), np.int64)
+    hot, strings = _minimisers(docs, width)
+    hot, buckets = np.array(sorted(hot), np.int64), strings // STRINGS_PER_BUCKET + 1
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packed: dict[int, list] = defaultdict(list)

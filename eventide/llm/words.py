@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,10 +28,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=4)
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    """The first ``count`` powers of ``base``, modulo 2**64."""
-    return np.multiply.accumulate(np.append(np.uint64(1), np.full(count - 1, base, np.uint64)))
+    """The first ``count`` powers of ``base`` or more, modulo 2**64; the longest list asked for is kept."""
+    if len(_POWERS.get(base, ())) < count:
+        _POWERS[base] = np.multiply.accumulate(np.append(np.uint64(1), np.full(count - 1, base, np.uint64)))
+    return _POWERS[base]
 
 
 def text_hashes(text: bytes) -> np.ndarray:
