@@ -45,7 +45,7 @@ def newest_batch(spark: SparkSession, path: str) -> DataFrame:
     return rows.where(F.col("batch_id") == rows.agg(F.max("batch_id")).first()[0]).drop("batch_id")
 
 
-def replay(log: DataFrame, order_col: str, job: Callable[[DataFrame, str], StreamingQuery], parts: int = 3) -> str:
+def replay(log: DataFrame, order_col: str, job: Callable[[DataFrame, str], StreamingQuery], parts: int = 2) -> str:
     """Feed a finished log to a streaming job in its order of arrival; return the job's folder.
 
     The log lands in ``parts`` of about equal size, one after the other. The job is started
