@@ -170,6 +170,41 @@ def test_benchmark_passages_equal_brute_force(spark, texts, monkeypatch):
     assert longest == 35
 
 
+@pytest.mark.parametrize("entries", [1, 7, 100, 10**6])
+def test_longest_matches_do_not_depend_on_slices(monkeypatch, entries):
+    source = random.Random(entries)
+    bench = [[source.choice((b"a", b"b")) for _ in range(source.randrange(1, 30))] for _ in range(12)] + [[b"a"] * 25]
+    shard = [[source.choice((b"a", b"b", b"a", b"c")) for _ in range(source.randrange(60))] for _ in range(20)] + [[b"a"] * 40]
+    monkeypatch.setattr(decontamination, "ENTRIES_AT_ONCE", entries)
+    wanted = decontamination.suffixes(bench, 4)
+    hits = decontamination.search_shard(shard, wanted)
+    found = decontamination.longest_matches(hits, wanted)
+    got, expected = set(), set()
+    for start, stop, text, place in found.tolist():
+        document = int(np.searchsorted(hits.documents, start, "right")) - 1
+        start, stop = start - int(hits.documents[document]), stop - int(hits.documents[document])
+        assert shard[document][start:stop] == bench[text][place:place + stop - start]
+        got.add((document, start, stop))
+    for document, words in enumerate(shard):
+        same = {(i, j) for i in range(len(words)) for j in range(i + 1, len(words) + 1) for text in bench
+                if j - i >= min(4, len(text)) and any(text[k:k + j - i] == words[i:j] for k in range(len(text) - (j - i) + 1))}
+        expected |= {(document, i, j) for i, j in same if not any((a, b) != (i, j) and a <= i and j <= b for a, b in same)}
+    assert got == expected and len(got) == len(found)
+    for document, texts in enumerate(decontamination.matched_texts(hits, wanted)):
+        joined = b" " + b" ".join(shard[document]) + b" "
+        assert texts.tolist() == [n for n, text in enumerate(bench) if any(
+            b" " + b" ".join(text[k:k + 4]) + b" " in joined for k in range(max(1, len(text) - 3)))]
+
+
+def test_an_opening_shared_by_all_texts_is_listed_once(spark):
+    opening = "which of the following answers to this question is right now "
+    docs = spark.createDataFrame([(i, f"{opening} d{i}") for i in range(300)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, f"{opening} b{i}") for i in range(400)], "item_id long, text string")
+    for row in decontamination.find_contamination(docs, bench).collect():
+        assert [(m.start, m.length) for m in row.matches] == [(0, 11)]
+        assert row["items"] == sorted(map(str, range(400)))
+
+
 def test_contaminated_documents_leave_and_columns_stay(spark):
     docs = spark.createDataFrame([(1, "a b c", "own"), (2, "d e", "own"), (3, None, None)],
                                  "doc_id long, text string, matches string")
