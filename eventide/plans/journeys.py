@@ -7,7 +7,7 @@ change nothing but the plain event counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_to, ts_from_seconds, utc_day_from_seconds
@@ -87,6 +87,27 @@ def items_bought_together(log: DataFrame, n: int = COMPANIONS, basket_block: int
                                                (F.col("baskets") / F.col("held")).alias("confidence"))
 
 
+def user_retention_daily(log: DataFrame) -> DataFrame:
+    """Of the users first seen on a day, how many are active on that day and each later one.
+
+    The log shrinks to one row per user and active day before anything looks at a user as a
+    whole, so a busy user weighs no more than the days of the log.
+    """
+    active = (log.where(F.col("epoch_s").isNotNull())
+              .select("user_id", utc_day_from_seconds("epoch_s").alias("day")).distinct())
+    seen = active.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    counts = seen.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_number")).agg(
+        F.count(F.lit(1)).alias("active_users"))
+    users = F.max(F.when(F.col("day_number") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_day"))
+    return (counts.withColumn("cohort_users", users)
+            .select("cohort_day", "day_number", "cohort_users", "active_users",
+                    (F.col("active_users") / F.col("cohort_users")).alias("retention")))
+
+
+def run_user_retention_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_retention_daily(user_behavior(spark, tables_dir))
+
+
 def run_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_sessions(user_behavior(spark, tables_dir))
 

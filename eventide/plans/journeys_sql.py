@@ -35,3 +35,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY baskets DESC, c
 SELECT r.item_id, CAST(rank AS INTEGER) AS rank, companion_id, baskets, baskets / CAST(n AS DOUBLE) AS confidence
 FROM r JOIN (SELECT item_id, count(*) AS n FROM b GROUP BY 1) h ON h.item_id = r.item_id WHERE rank <= 5
 """
+
+# Users by the day they were first seen, and how many of them come back on each later day.
+USER_RETENTION_DAILY_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(make_timestamp(epoch_s * 1000000) AS DATE) AS day
+           FROM user_behavior WHERE epoch_s IS NOT NULL),
+c AS (SELECT user_id, min(day) AS cohort_day FROM a GROUP BY 1),
+n AS (SELECT cohort_day, count(*) AS cohort_users FROM c GROUP BY 1)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_number, cohort_users, count(*) AS active_users,
+       CAST(count(*) AS DOUBLE) / cohort_users AS retention
+FROM a JOIN c USING (user_id) JOIN n USING (cohort_day) GROUP BY cohort_day, day, cohort_users
+"""

@@ -18,7 +18,7 @@ from eventide.operators.neighbours import previous_rows
 from eventide.operators.ranking import top_n
 from eventide.sources.tables import login_events
 
-FAIL = "fail"
+FAIL, SUCCESS = "fail", "success"
 ARRIVAL_GAP_S = 2        # failures at most this far apart warn, in arrival order
 EVENT_GAP_S = 2          # failures less than this far apart warn, in event-time order
 STREAM_DISORDER_S = 6    # rows this far behind the stream's watermark are dropped
@@ -80,6 +80,20 @@ def login_failure_bursts(logins: DataFrame, n: int = 3, within_s: int = 10, bloc
     return _warnings(hits, earliest).withColumn("fails", F.lit(n).cast("int"))
 
 
+def login_takeovers(logins: DataFrame, n: int = 3, within_s: int = 60, block_s: int = BLOCK_S) -> DataFrame:
+    """Successful logins right after ``n`` failures of the same account, the first of them less
+    than ``within_s`` before: a guessed password. Any other event in between breaks the run."""
+    rows = previous_rows(logins, ["user_id"], [F.col("epoch_s"), F.col("seq")],
+                         floor_to("epoch_s", block_s), n, ["event_type", "epoch_s"])
+    guessed = F.col("event_type") == SUCCESS
+    for j in range(1, n + 1):
+        guessed = guessed & _is_fail(f"prev{j}_event_type")
+    first = F.col(f"prev{n}_epoch_s")
+    return (rows.where(guessed & (F.col("epoch_s") - first < within_s))
+            .select("user_id", "seq", ts_from_seconds("epoch_s").alias("ts"), "ip",
+                    ts_from_seconds(first).alias("first_fail_ts")))
+
+
 def with_stream_watermark(logins: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
     """Logins with ``wm``: the largest event time among rows that arrived earlier."""
     return prior_max(logins, ["seq"], F.col("epoch_s"), "wm", rows_per_range)
@@ -134,6 +148,10 @@ def run_login_failure_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return login_failure_bursts(login_events(spark, tables_dir))
 
 
+def run_login_takeovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return login_takeovers(login_events(spark, tables_dir))
+
+
 def run_login_failures_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return login_failures_stream(login_events(spark, tables_dir))
 

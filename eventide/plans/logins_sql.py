@@ -72,3 +72,13 @@ SELECT day, CAST(rank AS INTEGER) AS rank, user_id, fails, ips FROM r WHERE rank
 
 # The stream in arrival order warns of the same pairs.
 LOGIN_FAILURES_BY_ARRIVAL_STREAM_SQL = LOGIN_FAILURES_BY_ARRIVAL_SQL
+
+# Successes right after three failures of the account within a minute.
+LOGIN_TAKEOVERS_SQL = """
+WITH o AS (
+  SELECT *, lag(event_type, 1) OVER v AS a, lag(event_type, 2) OVER v AS b, lag(event_type, 3) OVER v AS c,
+         lag(epoch_s, 3) OVER v AS first
+  FROM login_events WINDOW v AS (PARTITION BY user_id ORDER BY epoch_s, seq))
+SELECT user_id, seq, make_timestamp(epoch_s * 1000000) AS ts, ip, make_timestamp(first * 1000000) AS first_fail_ts
+FROM o WHERE event_type = 'success' AND a = 'fail' AND b = 'fail' AND c = 'fail' AND epoch_s - first < 60
+"""

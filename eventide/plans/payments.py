@@ -21,6 +21,7 @@ RECEIPT_AFTER_S = 5      # a pay waits this long for its receipt
 RECEIPT_BEFORE_S = 3     # a receipt waits this long for its pay
 JOIN_BEFORE_S = 5        # pair window of the interval join: receipt from pay - 5 s ...
 JOIN_AFTER_S = 3         # ... to pay + 3 s
+CREATE = "create"
 RECONCILE_COLUMNS = ["tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts", "status"]
 
 
@@ -92,6 +93,30 @@ def matched_payments(orders: DataFrame, receipts: DataFrame, before_s: int = JOI
                         ts_from_seconds("receipt_s").alias("receipt_ts"))
 
 
+def order_settlement(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Whether each order's money arrived: its payments, how many have a receipt, and a verdict.
+
+    An order without a pay row is ``unpaid``; a paid one is ``unsettled``, ``settled`` or
+    ``double_charged`` when no, one or more of its payments have a receipt in time. A
+    transaction that several orders name counts for the order that paid first.
+    """
+    is_pay = F.col("event_type") == PAY
+    placed = (orders.where(F.col("event_type").isin(CREATE, PAY)).groupBy("order_id")
+              .agg(F.bool_or(is_pay).alias("paid")))
+    status = F.col("status")
+    charged = (reconcile_payments(orders, receipts).where(status != UNMATCHED_RECEIPT).groupBy("order_id")
+               .agg(F.count(F.lit(1)).alias("payments"), F.count_if(status == MATCHED).alias("settled")))
+    settled = F.col("settled")
+    verdict = (F.when(~F.col("paid"), "unpaid").when(settled == 0, "unsettled").when(settled == 1, "settled")
+               .otherwise("double_charged"))
+    return (placed.join(charged, "order_id", "left").fillna(0, ["payments", "settled"])
+            .select("order_id", "payments", "settled", verdict.alias("settlement")))
+
+
+def run_order_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_settlement(order_events(spark, tables_dir), payment_receipts(spark, tables_dir))
+
+
 def run_reconcile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_payments(order_events(spark, tables_dir), payment_receipts(spark, tables_dir))
 

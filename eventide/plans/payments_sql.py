@@ -52,3 +52,17 @@ FROM order_events p JOIN payment_receipts r
   ON p.tx_id = r.tx_id AND r.epoch_s BETWEEN p.epoch_s - 5 AND p.epoch_s + 3
 WHERE p.event_type = 'pay' AND p.tx_id IS NOT NULL AND p.tx_id <> ''
 """
+
+# Orders with their payments and how many of them the provider confirmed.
+ORDER_SETTLEMENT_SQL = f"""
+WITH o AS (
+  SELECT order_id, bool_or(event_type = 'pay') AS paid FROM order_events
+  WHERE event_type IN ('create', 'pay') GROUP BY order_id),
+c AS (
+  SELECT order_id, count(*) AS payments, count(*) FILTER (WHERE status = 'matched') AS settled
+  FROM ({RECONCILE_PAYMENTS_SQL}) WHERE status <> 'unmatched_receipt' GROUP BY order_id)
+SELECT o.order_id, coalesce(payments, 0) AS payments, coalesce(settled, 0) AS settled,
+       CASE WHEN NOT paid THEN 'unpaid' WHEN coalesce(settled, 0) = 0 THEN 'unsettled'
+            WHEN settled = 1 THEN 'settled' ELSE 'double_charged' END AS settlement
+FROM o LEFT JOIN c ON o.order_id = c.order_id
+"""

@@ -6,8 +6,10 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from eventide.plans import journeys, journeys_sql, marketing, marketing_sql
+from eventide.plans import event_table, journeys, journeys_sql, logins, marketing, marketing_sql
 from tests.conftest import assert_same_rows, duck_over_frames
 
 
@@ -61,3 +63,35 @@ def test_purchases_are_credited_across_blocks(spark, log):
     expected = duck_over_frames({"marketing_events": events}).sql(marketing_sql.PURCHASES_BY_INSTALL_CHANNEL_SQL).df()
     assert_same_rows(found, expected)
     assert found["purchases"].sum() == (events["behavior"] == "PURCHASE").sum()
+
+
+def test_deliveries_add_up_to_one_run(spark, tmp_path):
+    source = random.Random(8)
+    rows = [(source.randrange(3), source.randrange(3), source.choice([None, 4, 5]), source.choice([None, "pv", "PV"]),
+             source.choice([None, 7, 8]), seq) for seq in range(400)]
+    source.shuffle(rows)
+    log = spark.createDataFrame(rows + rows[:40], "user_id long, item_id long, category_id int, behavior string, epoch_s long, seq long")
+    whole = event_table.behavior_log_deduplicated(log)
+    table = str(tmp_path / "events")
+    for part in range(3):
+        event_table.add_delivery(log.where(F.pmod(F.hash("seq"), F.lit(3)) == part), table, f"day{part}")
+    added = event_table.read_events(spark, table).toPandas()
+    assert_same_rows(added, whole.toPandas())
+    untimed = [row for row in rows + rows[:40] if row[4] is None]
+    assert event_table.read_quarantine(spark, table).count() == len(untimed)
+    assert added["copies"].sum() == len(rows) + 40 - len(untimed)
+    again = event_table.behavior_log_deduplicated(whole.drop("copies"))
+    assert_same_rows(again.toPandas(), whole.withColumn("copies", F.lit(1).cast("long")).toPandas())
+    with pytest.raises(AnalysisException):
+        event_table.add_delivery(log, table, "day1")
+
+
+def test_takeovers_cross_blocks_and_need_an_unbroken_run(spark):
+    # Made-up logins: seconds and outcomes of three accounts.
+    tries = {1: [(3595, "fail"), (3598, "fail"), (3601, "fail"), (3602, "success"), (3603, "success")],
+             2: [(10, "fail"), (20, "fail"), (30, None), (31, "fail"), (32, "success")],
+             3: [(0, "fail"), (1, "fail"), (2, "fail"), (60, "success")]}
+    rows = [(user, "10.0.0.1", kind, at, user * 10 + n) for user, found in tries.items() for n, (at, kind) in enumerate(found)]
+    table = spark.createDataFrame(rows, "user_id long, ip string, event_type string, epoch_s long, seq long")
+    assert [(r.user_id, r.seq, r.first_fail_ts.timestamp()) for r in logins.login_takeovers(table).selectExpr(
+        "user_id", "seq", "first_fail_ts").collect()] == [(1, 13, 3595.0)]

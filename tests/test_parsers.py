@@ -109,6 +109,26 @@ def test_text_logs_keep_broken_lines_apart(spark, tmp_path):
         assert rows[0].__fields__[:-1] == [c.split()[0] for c in SCHEMAS[name].split(", ")]
 
 
+def test_text_logs_know_no_quotes_and_are_written_apart(spark, tmp_path):
+    from eventide.sources.tables import order_events
+    from eventide.sources.text_logs import ingest_event_logs, write_event_logs
+
+    # Made-up lines: quotes are text, every comma divides, and numbers are plain integers.
+    orders = ['1,"pay",t1,5', '2,"a,b",t2,5', "3,,,-7", "4,pay, t4 ,5 ", "", "99999999999999999999,pay,t,5", "5,pay,t5,6,"]
+    lines = {"order_events": spark.createDataFrame(list(enumerate(orders)), "seq long, line string"),
+             "payment_receipts": spark.createDataFrame([(3, "t1,,8"), (3, "t1,,8")], "seq long, line string")}
+    rows = sorted(((r.log, r.seq, r.status, r.order_id, r.event_type, r.tx_id, r.pay_channel, r.epoch_s)
+                   for r in ingest_event_logs(lines).collect()), key=lambda row: row[:2])
+    assert rows[0] == ("order_events", 0, "ok", 1, '"pay"', "t1", None, 5)
+    assert rows[2] == ("order_events", 2, "ok", 3, "", "", None, -7)
+    assert [row[1:] for row in rows if row[2] == "malformed"] == [(n, "malformed", *[None] * 5) for n in (1, 3, 4, 5, 6)]
+    assert rows[7:] == [("payment_receipts", 3, "ok", None, None, "t1", "", 8)] * 2
+    write_event_logs(lines, str(tmp_path / "out"), str(tmp_path / "broken"))
+    assert sorted(r.order_id for r in order_events(spark, str(tmp_path / "out")).collect()) == [1, 3]
+    broken = spark.read.parquet(str(tmp_path / "broken")).orderBy("seq").collect()
+    assert [(r.log, r.seq, r.line) for r in broken] == [("order_events", n, orders[n]) for n in (1, 3, 4, 5, 6)]
+
+
 def test_streamed_text_reaches_the_request_table(spark, tmp_path):
     from eventide.sources.access_log import read_access_text_stream
     from eventide.streaming.windows_stream import start_access_ingest

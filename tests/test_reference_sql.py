@@ -12,7 +12,7 @@ import pytest
 from eventide.jobs import all_jobs
 from tests.conftest import assert_same_rows, data_dir, duck_over
 
-FAMILIES = ["behavior", "journeys", "feed", "weblog", "marketing", "ads", "logins", "orders", "payments"]
+FAMILIES = ["behavior", "journeys", "event_table", "feed", "weblog", "marketing", "ads", "logins", "orders", "payments"]
 
 
 def _cases():
