@@ -36,6 +36,13 @@ def test_revisions_read_the_log_once(spark):
     assert plan.count("Scan parquet") == 0
 
 
+@pytest.mark.parametrize("name", ["hot_url_revisions"])
+def test_revisions_send_no_list_of_counts_to_every_task(spark, name):
+    plan = all_jobs()[name](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "url" in line]
+    assert joins and not any("BroadcastHashJoin" in line for line in joins)
+
+
 def test_interval_join_keys_on_time_buckets(spark):
     plan = all_jobs()["matched_payments"](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     join_lines = [line for line in plan.splitlines() if "Join" in line and "tx_id" in line]
