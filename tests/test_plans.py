@@ -36,7 +36,7 @@ def test_revisions_read_the_log_once(spark):
     assert plan.count("Scan parquet") == 0
 
 
-@pytest.mark.parametrize("name", ["hot_url_revisions"])
+@pytest.mark.parametrize("name", ["hot_url_revisions", "hot_urls_stream_revisions"])
 def test_revisions_send_no_list_of_counts_to_every_task(spark, name):
     plan = all_jobs()[name](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "url" in line]
