@@ -21,6 +21,8 @@ from eventide.session import scratch_path
 from eventide.sources.sinks import batch_upsert, read_latest
 from eventide.sources.tables import read_table_stream
 
+BATCH_BYTES = 512 << 20     # size of the files read by a micro-batch
+
 
 def visitor_count_updates_stream(behavior_stream: DataFrame, bits: int = DEFAULT_BITS,
                                  state_retention: str | None = None) -> DataFrame:
@@ -58,10 +60,14 @@ def read_visitor_count_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def visitor_count_table(spark: SparkSession, tables_dir: str, bits: int = DEFAULT_BITS,
-                        files_per_batch: int = 1) -> DataFrame:
-    """Stream the behaviour log's files into a fresh table, then read the table."""
+                        bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Stream the behaviour log's files into a fresh table, then read the table.
+
+    Each micro-batch opens the state of every partition, so it takes as many files as make
+    up ``bytes_per_batch``, however small they are.
+    """
     base = scratch_path(spark, "visitor-count-table")
-    stream = read_table_stream(spark, tables_dir, "user_behavior", max_files_per_trigger=files_per_batch)
+    stream = read_table_stream(spark, tables_dir, "user_behavior", max_bytes_per_trigger=bytes_per_batch)
     query = start_visitor_count_table(stream, f"{base}/table", f"{base}/checkpoint", bits, available_now=True)
     query.awaitTermination()
     return read_visitor_count_table(spark, f"{base}/table")

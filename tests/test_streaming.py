@@ -330,3 +330,12 @@ def test_visits_of_the_topic_are_counted_and_closed_hours_leave_the_state(spark)
     assert quarantined.count() == feed.ingest_behavior_feed(messages).where("status <> 'valid'").count()
     newest = spark.read.parquet(f"{root}/carry").agg(F.max("newest")).first()[0]
     assert newest_batch(spark, f"{root}/visitors").where(F.col("end_s") <= newest).count() == 0
+
+
+def test_visitor_table_reads_small_files_together(spark, tmp_path):
+    log = spark.range(60).selectExpr("id AS user_id", "id AS item_id", "1 AS category_id", "'pv' AS behavior", "id * 100 AS epoch_s",
+                                     "id AS seq")
+    log.repartition(6).write.parquet(f"{tmp_path}/user_behavior.parquet")
+    table = visitor_table.visitor_count_table(spark, str(tmp_path))
+    assert {row["window_end"].timestamp(): row["uv"] for row in table.collect()} == {3600: 36, 7200: 24}
+    assert all("batch_id=0" in file for file in table.inputFiles())
