@@ -7,8 +7,8 @@ the user's previous released row, so each warning is emitted exactly once, after
 rows are behind the watermark. A user's state keeps only the buffer and the last row,
 and expires once no future row could pair with that row.
 
-In arrival order nothing is late: a user's state is the last row alone, and a warning is
-emitted as soon as its second failure arrives.
+In arrival order nothing is late: of a user only the last row is kept, if it is a failure, and
+a warning is emitted as soon as its second failure arrives.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from eventide.streaming.runner import batch_folder, replay, start
 from eventide.workers import ship_by_value
 
 FAIL = "fail"
+USER_GROUPS = 1024      # groups of users that share a state
 WARNING_SCHEMA = "user_id long, first_fail_ts timestamp, last_fail_ts timestamp, first_seq long, last_seq long"
 STATE_SCHEMA = "buffer string, last string"
 WARNING_COLUMNS = ["user_id", "first_fail_ts", "last_fail_ts", "first_seq", "last_seq"]
@@ -88,17 +89,24 @@ def start_login_warnings(logins: DataFrame, warnings_path: str, checkpoint_path:
 
 
 def _failures_in_a_row(max_gap_s: int):
-    """Per user: pairs of failures that arrive one right after the other."""
+    """Per group of users: pairs of a user's failures that arrive one right after the other."""
+    user = ["known", "user_id"]
+
     def step(key, batches, state):
-        rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
+        rows = pd.concat(list(batches)).assign(new=True)
         if state.exists:
-            last = pd.DataFrame([state.get], columns=["epoch_s", "failed", "seq"])
-            rows = pd.concat([last, rows[last.columns]])
+            known, users, times, places = state.get
+            last = pd.DataFrame({"known": known, "user_id": users, "epoch_s": times, "failed": True, "seq": places, "new": False})
+            rows = pd.concat([last, rows]) if len(last) else rows
+        rows = rows.sort_values([*user, "new", "seq"], kind="stable").reset_index(drop=True)
         before = rows.shift(1, fill_value=0)
-        warned = rows["failed"] & before["failed"].astype(bool) & (rows["epoch_s"] - before["epoch_s"] <= max_gap_s)
-        newest = rows.iloc[-1]
-        state.update((int(newest["epoch_s"]), bool(newest["failed"]), int(newest["seq"])))
-        yield pd.DataFrame({"user_id": key[0], "first_s": before["epoch_s"][warned], "last_s": rows["epoch_s"][warned],
+        follows = (rows[user] == before[user]).all(axis=1) & (rows.index > 0)
+        warned = follows & rows["failed"] & before["failed"].astype(bool) & (rows["epoch_s"] - before["epoch_s"] <= max_gap_s)
+        # Only a failure can be the first of a pair, so no other last row is kept.
+        waiting = rows[rows["failed"] & ~follows.shift(-1, fill_value=False)]
+        state.update(tuple(waiting[c].tolist() for c in [*user, "epoch_s", "seq"]))
+        yield pd.DataFrame({"known": rows["known"][warned], "user_id": rows["user_id"][warned],
+                            "first_s": before["epoch_s"][warned], "last_s": rows["epoch_s"][warned],
                             "first_seq": before["seq"][warned], "last_seq": rows["seq"][warned]})
 
     return step
@@ -106,14 +114,20 @@ def _failures_in_a_row(max_gap_s: int):
 
 def login_warnings_by_arrival_stream(logins: DataFrame, max_gap_s: int = ARRIVAL_GAP_S) -> DataFrame:
     """Streaming warnings for failures of a user that arrive one right after the other, the
-    second at most ``max_gap_s`` later; no row is dropped, however late."""
+    second at most ``max_gap_s`` later; no row is dropped, however late.
+
+    Users are dealt to ``USER_GROUPS`` groups with one state each, so the cost of a call to Python
+    is shared by many users.
+    """
     ship_by_value(__name__)
     failed = F.coalesce((F.col("event_type") == FAIL) & F.col("epoch_s").isNotNull(), F.lit(False))
-    rows = logins.select("user_id", F.coalesce("epoch_s", F.lit(0)).alias("epoch_s"), failed.alias("failed"), "seq")
-    found = rows.groupBy("user_id").applyInPandasWithState(
-        _failures_in_a_row(max_gap_s), "user_id long, first_s long, last_s long, first_seq long, last_seq long",
-        "epoch_s long, failed boolean, seq long", "append", GroupStateTimeout.NoTimeout)
-    return found.select("user_id", ts_from_seconds("first_s").alias("first_fail_ts"),
+    rows = logins.select(F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("users"), F.col("user_id").isNotNull().alias("known"),
+                         F.coalesce("user_id", F.lit(0)).alias("user_id"), F.coalesce("epoch_s", F.lit(0)).alias("epoch_s"),
+                         failed.alias("failed"), "seq")
+    found = rows.groupBy("users").applyInPandasWithState(
+        _failures_in_a_row(max_gap_s), "known boolean, user_id long, first_s long, last_s long, first_seq long, last_seq long",
+        "known array<boolean>, user_id array<long>, epoch_s array<long>, seq array<long>", "append", GroupStateTimeout.NoTimeout)
+    return found.select(F.when(F.col("known"), F.col("user_id")).alias("user_id"), ts_from_seconds("first_s").alias("first_fail_ts"),
                         ts_from_seconds("last_s").alias("last_fail_ts"), "first_seq", "last_seq")
 
 

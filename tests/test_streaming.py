@@ -339,3 +339,15 @@ def test_visitor_table_reads_small_files_together(spark, tmp_path):
     table = visitor_table.visitor_count_table(spark, str(tmp_path))
     assert {row["window_end"].timestamp(): row["uv"] for row in table.collect()} == {3600: 36, 7200: 24}
     assert all("batch_id=0" in file for file in table.inputFiles())
+
+
+def test_login_warnings_share_a_state_among_users(spark, tmp_path):
+    users = logins_stream.USER_GROUPS * 2
+    rows = spark.range(users * 2).selectExpr(f"id % {users} AS user_id", "'10.0.0.1' AS ip", "'fail' AS event_type", "0L AS epoch_s",
+                                             "id AS seq")
+    rows.write.parquet(f"{tmp_path}/log")
+    query = logins_stream.start_login_warnings_by_arrival(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/log"),
+                                                          f"{tmp_path}/warnings", f"{tmp_path}/checkpoint", available_now=True)
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/warnings").count() == users
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= logins_stream.USER_GROUPS
