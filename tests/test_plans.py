@@ -43,6 +43,13 @@ def test_revisions_send_no_list_of_counts_to_every_task(spark, name):
     assert joins and not any("BroadcastHashJoin" in line for line in joins)
 
 
+@pytest.mark.parametrize("name", ["hot_items"])
+def test_sliding_windows_keep_their_tasks_small(spark, name):
+    # Spark merges no partitions that were dealt by number.
+    plan = all_jobs()[name](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_interval_join_keys_on_time_buckets(spark):
     plan = all_jobs()["matched_payments"](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     join_lines = [line for line in plan.splitlines() if "Join" in line and "tx_id" in line]
