@@ -43,7 +43,7 @@ def test_revisions_send_no_list_of_counts_to_every_task(spark, name):
     assert joins and not any("BroadcastHashJoin" in line for line in joins)
 
 
-@pytest.mark.parametrize("name", ["hot_items", "item_leaderboard_text", "item_view_counts_sliding"])
+@pytest.mark.parametrize("name", ["hot_items", "item_leaderboard_text", "item_view_counts_sliding", "item_window_mean_time"])
 def test_sliding_windows_keep_their_tasks_small(spark, name):
     # Spark merges no partitions that were dealt by number.
     plan = all_jobs()[name](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
