@@ -24,9 +24,11 @@ CAP_GROUP = ["user_id", "ad_id", "_day"]
 ARRIVAL = ["seq"]
 
 
-def ad_clicks_by_province(clicks: DataFrame, size: int = PROVINCE_WINDOW, slide: int = PROVINCE_SLIDE) -> DataFrame:
+def ad_clicks_by_province(clicks: DataFrame, size: int = PROVINCE_WINDOW, slide: int = PROVINCE_SLIDE,
+                          sizing: DataFrame | None = None) -> DataFrame:
     """Clicks per province (null is a province of its own) and sliding window."""
-    counts = sliding_window_aggregate(clicks.select("province", "epoch_s"), ["province"], "epoch_s", size, slide)
+    counts = sliding_window_aggregate(clicks.select("province", "epoch_s"), ["province"], "epoch_s", size, slide,
+                                      sizing=sizing)
     return counts.select(ts_from_seconds("window_end").alias("window_end"), "province", "cnt")
 
 
@@ -49,7 +51,7 @@ def ad_blacklist(clicks: DataFrame, cap: int = DAILY_CAP, message: str = BLACKLI
 def capped_ad_clicks_by_province(clicks: DataFrame, cap: int = DAILY_CAP, size: int = PROVINCE_WINDOW,
                                  slide: int = PROVINCE_SLIDE) -> DataFrame:
     """Clicks per province and sliding window, counting only clicks that pass the cap."""
-    return ad_clicks_by_province(ad_clicks_within_cap(clicks, cap), size, slide)
+    return ad_clicks_by_province(ad_clicks_within_cap(clicks, cap), size, slide, sizing=clicks)
 
 
 def top_ads_by_province_daily(clicks: DataFrame, n: int = 3) -> DataFrame:

@@ -37,7 +37,8 @@ def _with_window_times(df: DataFrame) -> DataFrame:
 
 def item_view_counts_sliding(log: DataFrame, size: int = TOP_WINDOW, slide: int = TOP_SLIDE) -> DataFrame:
     """Views of every item in every sliding window that holds one."""
-    counts = sliding_window_aggregate(views(log).select("item_id", "epoch_s"), ["item_id"], "epoch_s", size, slide)
+    counts = sliding_window_aggregate(views(log).select("item_id", "epoch_s"), ["item_id"], "epoch_s", size, slide,
+                                      sizing=log)
     return _with_window_times(counts).select("window_start", "window_end", "item_id", "cnt")
 
 
@@ -56,7 +57,7 @@ def item_leaderboard_text(log: DataFrame, n: int = 3, size: int = TOP_WINDOW, sl
 def item_window_mean_time(log: DataFrame, size: int = TOP_WINDOW, slide: int = TOP_SLIDE) -> DataFrame:
     """Views and mean event time (epoch seconds) of each item per sliding window."""
     counts = sliding_window_aggregate(views(log).select("item_id", "epoch_s"), ["item_id"], "epoch_s",
-                                      size, slide, sums={"total_s": F.col("epoch_s")})
+                                      size, slide, sums={"total_s": F.col("epoch_s")}, sizing=log)
     return (_with_window_times(counts)
             .select("window_end", "item_id", "cnt",
                     (F.col("total_s").cast("double") / F.col("cnt").cast("double")).alias("mean_epoch_s")))
@@ -65,7 +66,7 @@ def item_window_mean_time(log: DataFrame, size: int = TOP_WINDOW, slide: int = T
 def hot_categories(log: DataFrame, n: int = 3, size: int = TOP_WINDOW, slide: int = TOP_SLIDE) -> DataFrame:
     """The ``n`` most viewed categories per sliding window; rows without a category are left out."""
     rows = views(log).where(F.col("category_id").isNotNull()).select("category_id", "epoch_s")
-    counts = _with_window_times(sliding_window_aggregate(rows, ["category_id"], "epoch_s", size, slide))
+    counts = _with_window_times(sliding_window_aggregate(rows, ["category_id"], "epoch_s", size, slide, sizing=log))
     ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("category_id").asc()], n)
     return ranked.select("window_end", "rank", "category_id", "cnt")
 

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventide import session
 from eventide.functions.bitmap import bitmap_offset
 from eventide.functions.urls import is_static_resource
 from eventide.operators.arrival import order_ranges, prior_max, running_total
@@ -165,6 +166,14 @@ def test_window_helpers_keep_plans_distributed(spark):
     assert df.withColumn("r", F.row_number().over(w)).count() == 50
 
 
+def test_tasks_of_sliding_windows_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    df = spark.createDataFrame(pd.DataFrame({"k": ["a"] * 500, "t": range(500)}))
+    for rows, tasks in ((500, 50), (1000, 100)):
+        counts = sliding_window_aggregate(df, ["k"], "t", 20, 5, sizing=spark.range(rows))
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
 
 def test_one_distant_position_leaves_ranges_balanced(spark):
     from eventide.operators import arrival

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import pytest
 
+from eventide import session
 from eventide.jobs import all_jobs
+from eventide.sources.tables import user_behavior
 from tests.conftest import data_dir
 
 # These run a stream to completion; their result is a table read.
@@ -50,6 +52,14 @@ def test_sliding_windows_keep_their_tasks_small(spark, name):
     assert "REPARTITION_BY_NUM" in plan
 
 
+@pytest.mark.parametrize("name", ["item_window_mean_time"])
+def test_large_logs_get_more_tasks(spark, monkeypatch, name):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    plan = all_jobs()[name](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    tasks = -(-user_behavior(spark, data_dir("sf0.001")).count() // 100)
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
 def test_interval_join_keys_on_time_buckets(spark):
     plan = all_jobs()["matched_payments"](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     join_lines = [line for line in plan.splitlines() if "Join" in line and "tx_id" in line]
