@@ -16,6 +16,7 @@ from eventide.functions.time import floor_to, ts_from_seconds, utc_day_from_seco
 from eventide.operators.arrival import order_ranges, running_total
 from eventide.operators.ranking import top_n
 from eventide.operators.sliding import sliding_window_aggregate
+from eventide.session import spread
 from eventide.sources.tables import user_behavior
 
 HOUR = 3600
@@ -137,17 +138,23 @@ def approx_unique_visitors_hourly(log: DataFrame, rsd: float = 0.01) -> DataFram
 def traffic_hourly(log: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
     """Hourly report: events, views, exact and bitmap visitors, and buyers."""
     kind = lambda wanted: F.count(F.when(F.col("behavior") == wanted, F.lit(1)))
-    # One row per hour and user first: distinct users are then plain counts, and only the
-    # bitmap offsets, which users can share, still need a distinct count.
-    users = (log.where(F.col("epoch_s").isNotNull())
-             .groupBy(ts_from_seconds(floor_to("epoch_s", HOUR) + HOUR).alias("window_end"), "user_id")
-             .agg(F.count(F.lit(1)).alias("events"), kind(VIEW).alias("views"), kind(BUY).alias("buys")))
+    # One row per hour and user first, then one per hour and bitmap offset, which users can
+    # share: distinct users and offsets are then plain counts. Both steps are dealt by number,
+    # as tasks that Spark merges would hold millions of users at once.
+    size = log.count()
+    rows = (log.where(F.col("epoch_s").isNotNull())
+            .select(ts_from_seconds(floor_to("epoch_s", HOUR) + HOUR).alias("window_end"), "user_id", "behavior"))
+    users = (spread(rows, ["window_end", "user_id"], size).groupBy("window_end", "user_id")
+             .agg(F.count(F.lit(1)).alias("events"), kind(VIEW).alias("views"), kind(BUY).alias("buys"))
+             .withColumn("_off", bitmap_offset("user_id", bits)))
     known = F.col("user_id").isNotNull()
-    viewer = (F.col("views") > 0) & known
-    return (users.groupBy("window_end")
-            .agg(F.sum("events").alias("events"), F.sum("views").alias("pv"), F.count_if(viewer).alias("uv"),
-                 F.countDistinct(F.when(viewer, bitmap_offset("user_id", bits))).alias("bloom_uv"),
-                 F.count_if((F.col("buys") > 0) & known).alias("buyers")))
+    offsets = (spread(users, ["window_end", "_off"], size).groupBy("window_end", "_off")
+               .agg(F.sum("events").alias("events"), F.sum("views").alias("pv"),
+                    F.count_if((F.col("views") > 0) & known).alias("uv"),
+                    F.count_if((F.col("buys") > 0) & known).alias("buyers")))
+    return (offsets.groupBy("window_end")
+            .agg(F.sum("events").alias("events"), F.sum("pv").alias("pv"), F.sum("uv").alias("uv"),
+                 F.count_if(F.col("uv") > 0).alias("bloom_uv"), F.sum("buyers").alias("buyers")))
 
 
 def _first_visits(hourly: DataFrame) -> DataFrame:
