@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_to, ts_from_seconds, utc_day_from_seconds
-from eventide.operators.neighbours import previous_match, previous_rows
 from eventide.operators.ranking import top_n
 from eventide.plans.behavior import VIEW
+from eventide.session import spread
 from eventide.sources.tables import user_behavior
 
 CART, BUY = "cart", "buy"
@@ -26,19 +26,40 @@ BASKET_BLOCK = 1000      # items of a basket that are paired in one group
 def user_sessions(log: DataFrame, idle_s: int = IDLE_S, block_s: int = BLOCK_S) -> DataFrame:
     """Events of each user grouped into sessions that end after ``idle_s`` without activity.
 
-    Each event finds the last event at or before it that opened a session. The search is cut
-    into (user, day) blocks, so a user who never stops is spread over as many tasks as days.
+    Sessions are found within (user, day) blocks, so a user who never stops is spread over as
+    many tasks as days. Then one row per block tells where its first session really began.
     """
-    rows = log.where(F.col("epoch_s").isNotNull()).select("user_id", "item_id", "behavior", "epoch_s")
-    block = floor_to("epoch_s", block_s)
-    gaps = previous_rows(rows, ["user_id"], [F.col("epoch_s")], block, 1, ["epoch_s"])
-    opens = F.coalesce(F.col("epoch_s") - F.col("prev1_epoch_s") > idle_s, F.lit(True))
-    placed = previous_match(gaps, ["user_id"], ["epoch_s"], block, opens, [], "session", or_same=True)
-    return (placed.groupBy("user_id", F.col("session.epoch_s").alias("start_s"))
-            .agg(F.max("epoch_s").alias("end_s"), F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.col("behavior") == VIEW).alias("views"),
-                 F.count_if(F.col("behavior") == BUY).alias("purchases"), F.countDistinct("item_id").alias("items"))
-            .select("user_id", ts_from_seconds("start_s").alias("session_start"),
+    size = log.count()
+    # As a struct, an unknown user equals itself in joins.
+    rows = log.where(F.col("epoch_s").isNotNull()).select(
+        F.struct("user_id").alias("_user"), floor_to("epoch_s", block_s).alias("_blk"), "item_id", "behavior", "epoch_s")
+    block = ["_user", "_blk"]
+    in_order = Window.partitionBy(*block).orderBy("epoch_s")
+    opens = F.coalesce(F.col("epoch_s") - F.col("_before") > idle_s, F.lit(True))
+    parts = (spread(rows, block, size).withColumn("_before", F.lag("epoch_s").over(in_order))
+             .withColumn("start_s", F.max(F.when(opens, F.col("epoch_s"))).over(in_order))
+             .groupBy(*block, "start_s", "item_id")
+             .agg(F.max("epoch_s").alias("end_s"), F.count(F.lit(1)).alias("events"),
+                  F.count_if(F.col("behavior") == VIEW).alias("views"),
+                  F.count_if(F.col("behavior") == BUY).alias("purchases")))
+
+    blocks = parts.groupBy(*block).agg(F.min("start_s").alias("first"), F.max("start_s").alias("last"),
+                                       F.max("end_s").alias("end"))
+    in_blocks = Window.partitionBy("_user").orderBy("_blk")
+    goes_on = F.coalesce(F.col("first") - F.lag("end").over(in_blocks) <= idle_s, F.lit(False))
+    began = F.last(F.when(~F.col("goes_on") | (F.col("first") < F.col("last")), F.col("last")), ignorenulls=True)
+    blocks = (spread(blocks, ["_user"], size).withColumn("goes_on", goes_on)
+              .withColumn("began", began.over(in_blocks.rowsBetween(Window.unboundedPreceding, -1)))
+              .where("goes_on").select(*block, "first", "began"))
+
+    whole = (parts.join(blocks.hint("merge"), block, "left")
+             .withColumn("start_s", F.when(F.col("start_s") == F.col("first"), F.col("began")).otherwise(F.col("start_s"))))
+    items = (spread(whole, ["_user", "start_s"], size).groupBy("_user", "start_s", "item_id")
+             .agg(F.max("end_s").alias("end_s"), *[F.sum(c).alias(c) for c in ("events", "views", "purchases")]))
+    return (items.groupBy("_user", "start_s")
+            .agg(F.max("end_s").alias("end_s"), *[F.sum(c).alias(c) for c in ("events", "views", "purchases")],
+                 F.count("item_id").alias("items"))
+            .select("_user.user_id", ts_from_seconds("start_s").alias("session_start"),
                     ts_from_seconds("end_s").alias("session_end"), "events", "views", "purchases", "items"))
 
 

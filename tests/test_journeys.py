@@ -41,6 +41,16 @@ def test_sessions_cross_blocks(spark, log):
     assert found["events"].sum() == log["epoch_s"].notna().sum()
 
 
+def test_sessions_run_through_whole_blocks(spark):
+    # One visit over three blocks, of a known and of an unknown user, then another in the last block.
+    times = [3000, 4000, 5500, 7100, 7300, 7300, 9900]
+    log = pd.DataFrame([(user, at % 7, "pv", at, at) for user in (8, None) for at in times],
+                       columns=["user_id", "item_id", "behavior", "epoch_s", "seq"]).astype({"user_id": "Int64"})
+    found = journeys.user_sessions(_table(spark, log, LOG), block_s=3600).toPandas()
+    assert_same_rows(found, duck_over_frames({"user_behavior": log}).sql(journeys_sql.USER_SESSIONS_SQL).df())
+    assert sorted(found["events"]) == [1, 1, 6, 6]
+
+
 @pytest.mark.parametrize("basket_block", [3, 1000])
 def test_large_baskets_are_paired_in_blocks(spark, log, basket_block):
     found = journeys.items_bought_together(_table(spark, log, LOG), basket_block=basket_block).toPandas()

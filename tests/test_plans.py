@@ -52,7 +52,8 @@ def test_sliding_windows_keep_their_tasks_small(spark, name):
     assert "REPARTITION_BY_NUM" in plan
 
 
-@pytest.mark.parametrize("name", ["item_view_counts_sliding", "item_leaderboard_text", "item_window_mean_time", "traffic_hourly"])
+@pytest.mark.parametrize("name", ["item_view_counts_sliding", "item_leaderboard_text", "item_window_mean_time", "traffic_hourly",
+                                  "user_sessions"])
 def test_large_logs_get_more_tasks(spark, monkeypatch, name):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     plan = all_jobs()[name](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
