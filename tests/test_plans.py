@@ -45,6 +45,15 @@ def test_revisions_send_no_list_of_counts_to_every_task(spark, name):
     assert joins and not any("BroadcastHashJoin" in line for line in joins)
 
 
+def test_stream_revisions_join_rankings_by_sorting(spark):
+    # Spark settles the kind of a join by the sizes it meets, so the plan is read after the run.
+    df = all_jobs()["hot_urls_stream_revisions"](spark, data_dir("sf0.001"))
+    assert df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "window_end" in line]
+    assert joins and not any("BroadcastHashJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize("name", ["hot_items", "item_leaderboard_text", "item_view_counts_sliding", "item_window_mean_time"])
 def test_sliding_windows_keep_their_tasks_small(spark, name):
     # Spark merges no partitions that were dealt by number.
