@@ -39,7 +39,7 @@ def _with_window_times(df: DataFrame) -> DataFrame:
 def item_view_counts_sliding(log: DataFrame, size: int = TOP_WINDOW, slide: int = TOP_SLIDE) -> DataFrame:
     """Views of every item in every sliding window that holds one."""
     counts = sliding_window_aggregate(views(log).select("item_id", "epoch_s"), ["item_id"], "epoch_s", size, slide,
-                                      sizing=log)
+                                      sizing=log, sparse=True)
     return _with_window_times(counts).select("window_start", "window_end", "item_id", "cnt")
 
 
@@ -58,7 +58,8 @@ def item_leaderboard_text(log: DataFrame, n: int = 3, size: int = TOP_WINDOW, sl
 def item_window_mean_time(log: DataFrame, size: int = TOP_WINDOW, slide: int = TOP_SLIDE) -> DataFrame:
     """Views and mean event time (epoch seconds) of each item per sliding window."""
     counts = sliding_window_aggregate(views(log).select("item_id", "epoch_s"), ["item_id"], "epoch_s",
-                                      size, slide, sums={"total_s": F.col("epoch_s")}, sizing=log)
+                                      size, slide, sums={"total_s": F.col("epoch_s")}, sizing=log,
+                                      sparse=True)
     return (_with_window_times(counts)
             .select("window_end", "item_id", "cnt",
                     (F.col("total_s").cast("double") / F.col("cnt").cast("double")).alias("mean_epoch_s")))

@@ -71,7 +71,7 @@ def hot_items_from_feed(messages: DataFrame, n: int = 3, size: int = TOP_WINDOW,
     that were still open when it arrived."""
     views = _views(messages, rows_per_range)
     counts = sliding_window_aggregate(views, ["item_id"], "epoch_s", size, slide,
-                                      min_end=F.col("wm") + 1, sizing=messages)
+                                      min_end=F.col("wm") + 1, sizing=messages, sparse=True)
     counts = counts.withColumn("window_end", ts_from_seconds("window_end"))
     ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_end", "rank", "item_id", "cnt")

@@ -70,6 +70,15 @@ def test_large_logs_get_more_tasks(spark, monkeypatch, name):
     assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan
 
 
+@pytest.mark.parametrize("name", ["item_view_counts_sliding", "item_window_mean_time"])
+def test_views_of_items_are_counted_in_small_tasks(spark, monkeypatch, name):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    plan = all_jobs()[name](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    tasks = -(-user_behavior(spark, data_dir("sf0.001")).count() // 100)
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(item_id" in line and "_pane" in line]
+    assert dealt and all(f", {tasks}), REPARTITION_BY_NUM" in line for line in dealt)
+
+
 def test_interval_join_keys_on_time_buckets(spark):
     plan = all_jobs()["matched_payments"](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     join_lines = [line for line in plan.splitlines() if "Join" in line and "tx_id" in line]
