@@ -70,7 +70,7 @@ def test_large_logs_get_more_tasks(spark, monkeypatch, name):
     assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan
 
 
-@pytest.mark.parametrize("name", ["item_view_counts_sliding", "item_window_mean_time"])
+@pytest.mark.parametrize("name", ["item_view_counts_sliding", "item_window_mean_time", "item_leaderboard_text"])
 def test_views_of_items_are_counted_in_small_tasks(spark, monkeypatch, name):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     plan = all_jobs()[name](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
