@@ -1,16 +1,15 @@
 """Phrases whose words stand together more often than chance explains.
 
-The corpus is cut into shards of a million words. Each shard gets an index of its own, and
-Spark sums what the shards count:
+The corpus is cut into shards of a million words, and Spark sums what the shards count:
 
-1. Words are counted and numbered. A word below the minimum can be in no phrase, so it parts the
-   text like a full stop.
-2. The same for pairs of neighbours. What is left of the text is a small part of it.
-3. A pair of FM-indexes over that rest, one per direction, extends all phrases by one word at a
-   time, up to the longest allowed. The rows of a phrase also tell which words stand before and
-   after it: if it is the same one everywhere, a longer phrase says it all.
+1. Each shard hashes every phrase up to the longest allowed, and the corpus counts the hashes. A
+   phrase whose hash is too rare is too rare itself. That settles nearly all phrases for about a
+   byte each, without sending their words.
+2. Pairs of neighbours that are too rare part the text like a full stop. An FM-index over what is
+   left of a shard extends all phrases by one word at a time, up to the longest allowed.
+3. The counts of phrases whose hash is frequent are summed over the shards, which makes them exact.
 
-Only rows of one shard are ever in one task, and sums are made of one row per shard and phrase.
+Only rows of one shard, or one range of hashes, are ever in one task at once.
 """
 
 from __future__ import annotations
@@ -22,9 +21,10 @@ from itertools import count
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.words import mix, word_hashes
 from eventide.operators.ranking import top_n
 from eventide.session import materialize, scratch_path, table_path
 
@@ -34,6 +34,10 @@ LISTED = 2000               # phrases per language
 SHARD_WORDS = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 SHARDS_PER_TASK_LOG2 = 24
+HASHES_PER_RANGE = 1 << 22  # phrases of one length whose hashes are counted together, on average
+BYTES_PER_WORD = 6          # about; used to size the ranges
+
+_FACTOR = np.uint64(0x2545F4914F6CDD1D)
 
 # No text in UTF-8 holds the byte 255, so it can stand for what parts a text.
 _PART = b"\xff"
@@ -56,32 +60,68 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
-def number_words(docs: DataFrame, shard_words: int) -> DataFrame:
-    """The corpus in shards: a row with the ``text`` as word numbers for each, and one per word.
+def _coded(numbers: np.ndarray) -> bytes:
+    """Ascending numbers as the steps between them: a byte each, after one of 255 for every 255."""
+    steps = np.diff(numbers, prepend=0)
+    ends = np.cumsum(steps // 255 + 1)
+    data = np.full(ends[-1] if len(ends) else 0, 255, np.uint8)
+    data[ends - 1] = steps % 255
+    return data.tobytes()
+
+
+def _decoded(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
+
+
+def _longer(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one word more, from those of the phrases and of the words."""
+    return mix(hashes * _FACTOR + words)
+
+
+def _hashed_words(langs: list[str], words: list[bytes]) -> np.ndarray:
+    """The hash of each word number. ``words`` has the words of each language, parted by spaces."""
+    first = [word_hashes([b"-" + lang.encode("utf-8", "replace")])[:1] for lang in langs]
+    return np.concatenate([np.zeros(1, np.uint64), *[_longer(lang, word_hashes([known])) for lang, known in zip(first, words)]])
+
+
+def read_shards(docs: DataFrame, longest: int, shard_words: int, width: int, ranges: int) -> DataFrame:
+    """The corpus in shards, ``(shard, size, part, data, langs, words)``.
 
-    ``(shard, text, lang, word, number, n)``; numbers count from 1 within the shard, and 0
-    parts pieces and documents.
+    A row of size 0 has the text as word numbers. They count from 1 through the ``words`` of each
+    of the ``langs``; 0 parts pieces and documents. The other rows have the hashes of all phrases
+    of ``size`` words that fall in one of the ``ranges``, each ``width`` wide.
     """
+    columns = ["shard", "size", "part", "data", "langs", "words"]
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard = TaskContext.get().partitionId() << SHARDS_PER_TASK_LOG2
 
-        columns = ["shard", "text", "lang", "word", "number", "n"]
-
         def fresh():
             numbers = count(1)
             return defaultdict(lambda: defaultdict(numbers.__next__, {_PART: 0}))
 
         def shard_rows(texts, known):
-            text = np.concatenate(texts)
-            times = np.bincount(text)
-            yield pd.DataFrame([(shard, _packed(text), None, None, None, None)], columns=columns, dtype=object)
-            for lang, words in known.items():
-                if len(words) == 1:     # no words, only what parts them
-                    continue
-                numbers = np.array(list(words.values())[1:], np.int64)
-                yield pd.DataFrame({"shard": shard, "text": None, "lang": lang,
-                                    "word": [word.decode() for word in list(words)[1:]], "number": numbers,
-                                    "n": times[numbers]})
+            known = {lang: words for lang, words in known.items() if len(words) > 1}     # else no words, only what parts them
+            if not known:
+                return
+            order = np.concatenate([[0], *[np.fromiter(words.values(), np.int64, len(words))[1:] for words in known.values()]])
+            numbers = np.empty(len(order), np.int32)
+            numbers[order] = np.arange(len(order))
+            text = numbers[np.concatenate(texts)]
+            langs, words = list(known), [b" ".join(list(words)[1:]) for words in known.values()]
+            yield pd.DataFrame([(shard, 0, 0, _packed(text), langs, words)], columns=columns)
+            single = _hashed_words(langs, words)[text]
+            hashes, inside = single, text != 0
+            for size in range(1, longest + 1):
+                places = np.sort((hashes[inside] % np.uint64(width * ranges)).astype(np.int64))
+                cuts = np.searchsorted(places, np.arange(ranges + 1) * width)
+                rows = [(shard, size, part, _coded(places[start:end] - part * width), None, None)
+                        for part, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])) if end > start]
+                if rows:
+                    yield pd.DataFrame(rows, columns=columns)
+                hashes = _longer(hashes[:-1], single[size:])
+                inside = inside[:-1] & (text[size:] != 0)
 
         texts, size, known = [], 0, fresh()
         for batch in batches:
@@ -97,7 +137,7 @@ def number_words(docs: DataFrame, shard_words: int) -> DataFrame:
             yield from shard_rows(texts, known)
 
     return (docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)), "text")
-            .mapInPandas(read, "shard long, text binary, lang string, word string, number int, n long"))
+            .mapInPandas(read, "shard long, size int, part int, data binary, langs array<string>, words array<binary>"))
 
 
 def trim(text: np.ndarray, together: np.ndarray) -> np.ndarray:
@@ -114,7 +154,7 @@ def trim(text: np.ndarray, together: np.ndarray) -> np.ndarray:
 
 
 class PhraseIndex:
-    """Two FM-indexes over word numbers, of a text and of its reverse.
+    """An FM-index over the word numbers of a text, read backwards, so that phrases grow at their end.
 
     Rows are sorted by their first ``depth`` words only: that settles the borders of every
     phrase up to this length. The text starts with a 0, and 0 ends a phrase.
@@ -122,131 +162,89 @@ class PhraseIndex:
 
     def __init__(self, text: np.ndarray, depth: int) -> None:
         self.size = len(text)
-        self.before, _ = self._transform(text, depth)
-        self.after, self.places = self._transform(text[::-1], depth)
-
-    def _transform(self, text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The word before each row in sorted order, and these words with their rows, sorted."""
-        text = text.astype(np.int64)
+        text = text[::-1].astype(np.int64)
         key, inside = text, text != 0
         for step in range(1, depth):
             following = np.where(inside, np.roll(text, -step), 0)
             key = (key if step == 1 else np.unique(key, return_inverse=True)[1]) << 32 | following
             inside = following != 0
-        before = np.roll(text, 1)[np.argsort(key, kind="stable")]
-        return before, np.sort(before * self.size + np.arange(self.size))
+        # The word after each row's phrase, and these words with their rows, sorted.
+        self.after = np.roll(text, 1)[np.argsort(key, kind="stable")]
+        self.places = np.sort(self.after * self.size + np.arange(self.size))
 
-    def phrases(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length from 1 on: the phrases, their counts, and the one word that is before
-        and after all occurrences, or 0 if these differ."""
+    def phrases(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1 on: the phrases and their counts."""
         words = np.empty((1, 0), np.int64)
-        start, back, times = np.zeros(1, np.int64), np.zeros(1, np.int64), np.array([self.size])
+        start, times = np.zeros(1, np.int64), np.array([self.size])
         for _ in range(longest):
             owner = np.repeat(np.arange(len(times)), times)
-            rows = np.arange(len(owner)) - np.repeat(np.cumsum(times) - times - back, times)
+            rows = np.arange(len(owner)) - np.repeat(np.cumsum(times) - times - start, times)
             found, counts = np.unique(owner << 32 | self.after[rows], return_counts=True)
             owner, word = found >> 32, found & 0xFFFFFFFF
-            # Within its shorter phrase, the longer one comes after those with smaller next words.
-            smaller = np.cumsum(counts) - counts
-            first = np.searchsorted(owner, np.arange(len(times)))
-            start = start[owner] + smaller - smaller[first[owner]]
-            back = np.searchsorted(self.places, word * self.size + back[owner])
+            start = np.searchsorted(self.places, word * self.size + start[owner])
             real = word != 0
             words = np.column_stack([words[owner], word])[real]
-            start, back, times = start[real], back[real], counts[real]
+            start, times = start[real], counts[real]
             if not len(times):
                 return
-            yield words, times, self._only(self.before, start, times), self._only(self.after, back, times)
-
-    @staticmethod
-    def _only(words: np.ndarray, start: np.ndarray, times: np.ndarray) -> np.ndarray:
-        """The word that fills each range of rows, or 0 if there are several."""
-        changes = np.append(0, np.cumsum(words[1:] != words[:-1]))
-        return np.where(changes[start] == changes[start + times - 1], words[start], 0)
-
-
-def _number_rows(rows: DataFrame, column: str) -> DataFrame:
-    """``rows``, which must be written already, numbered from 1 without gaps."""
-    rows = rows.withColumn("_at", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_at", 33))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)      # one row per task
-    offsets = rows.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_n"))
-    place = F.col("_at") - F.shiftleft("_part", 33) + F.col("_n") + 1
-    return rows.join(offsets, "_part").withColumn(column, place).drop("_at", "_part", "_n")
-
-
-def _frequent_words(rows: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """``(number, lang, word, n)`` for the words with at least ``least`` occurrences, and for each
-    shard its own numbers of them with the common ones."""
-    everywhere = Window.partitionBy("lang", "word")      # a row per shard
-    frequent = materialize(rows.where("word is not null").select("shard", "lang", "word", "number", "n")
-                           .withColumn("all", F.sum("n").over(everywhere)).where(F.col("all") >= least))
-    words = materialize(frequent.groupBy("lang", "word").agg(F.max("all").alias("n")))
-    words = materialize(_number_rows(words, "id"))
-    pair = F.shiftleft(F.col("number").cast("long"), 32).bitwiseOR(F.col("id"))
-    known = (frequent.select("shard", "lang", "word", "number").join(words.select("lang", "word", "id"), ["lang", "word"])
-             .groupBy("shard").agg(F.collect_list(pair).alias("known")))
-    return words, known
+            yield words, times
 
 
 def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST,
-                  shard_words: int = SHARD_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Phrases of 2 to ``longest`` words, words, and the size of each language.
+                  shard_words: int = SHARD_WORDS) -> DataFrame:
+    """``(lang, phrase, a)``: phrases of 1 to ``longest`` words that occur ``least`` times or more.
 
-    Phrases are ``(phrase, a, inner)``: an array of word numbers, its occurrences, and whether
-    a phrase of one word more occurs as often. Words are ``(id, lang, word, n)``. Both have
-    ``least`` occurrences or more. Sizes are ``(lang, total)``, over all words.
+    Words are parted by one space. The empty phrase stands for all words of a language.
     """
     spark = docs.sparkSession
-    path = scratch_path(spark, "phrase-words")
-    number_words(docs, shard_words).write.parquet(path)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = size // (BYTES_PER_WORD * HASHES_PER_RANGE) + 1
+    width = max(1, 4 * HASHES_PER_RANGE // least)      # so that rare phrases sharing a hash seldom add up to ``least``
+    path = scratch_path(spark, "phrase-shards")
+    read_shards(docs, longest, shard_words, width, ranges).write.parquet(path)
     rows = spark.read.parquet(path)
-    sizes = rows.where("word is not null").groupBy("lang").agg(F.sum("n").alias("total"))
-    words, known = _frequent_words(rows, least)
 
-    def keep_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard, data, pairs in batch.itertuples(index=False):
-                text = _unpacked(data)
-                names = np.zeros(int(text.max(initial=0)) + 1, np.int32)
-                names[pairs >> 32] = pairs & 0xFFFFFFFF
-                text = names[text]
-                yield pd.DataFrame({"shard": [shard], "text": [_packed(trim(text, np.ones(len(text) - 1, bool)))]})
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard, data in batch.itertuples(index=False):
-                for found, times, _, _ in PhraseIndex(_unpacked(data), 2).phrases(2):
-                    if found.shape[1] == 2:
-                        yield pd.DataFrame({"shard": shard, "pair": found[:, 0] << 32 | found[:, 1], "n": times})
-
-    def count_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for data, pairs in batch.itertuples(index=False):
-                text = _unpacked(data).astype(np.int64)
-                text = trim(text, np.isin(text[:-1] << 32 | text[1:], pairs))
-                for found, times, before, after in PhraseIndex(text, longest).phrases(longest):
-                    if found.shape[1] > 1:
-                        padded = np.pad(found, ((0, 0), (0, longest - found.shape[1])))
-                        yield pd.DataFrame({**{f"w{i}": column for i, column in enumerate(padded.T)}, "n": times,
-                                            "before": before, "after": after})
-
-    path = scratch_path(spark, "phrase-texts")
-    (rows.where("text is not null").select("shard", "text").join(known, "shard")
-     .mapInPandas(keep_words, "shard long, text binary").write.parquet(path))
-    texts = spark.read.parquet(path)
-    everywhere = F.sum("n").over(Window.partitionBy("pair"))      # a row per shard
-    pairs = (texts.mapInPandas(count_pairs, "shard long, pair long, n int").withColumn("all", everywhere)
-             .where(F.col("all") >= least).groupBy("shard").agg(F.collect_list("pair").alias("pairs")))
-    places = [f"w{i}" for i in range(longest)]
-    found = (texts.join(pairs, "shard").select("text", "pairs")
-             .mapInPandas(count_all, ", ".join(f"{w} int" for w in places) + ", n int, before int, after int")
-             .groupBy(*places).agg(F.sum("n").alias("a"), *[f(c).alias(f"{f.__name__}_{c}") for c in ("before", "after")
-                                                            for f in (F.min, F.max)])
-             .where(F.col("a") >= least))
-    same = [(F.col(f"min_{c}") == F.col(f"max_{c}")) & (F.col(f"min_{c}") != 0) for c in ("before", "after")]
-    phrases = found.select(F.filter(F.array(*places), lambda w: w != 0).alias("phrase"), "a",
-                           ((F.col(places[-1]) == 0) & (same[0] | same[1])).alias("inner"))
-    return materialize(phrases), words, sizes
+    def keep_frequent(group: pd.DataFrame) -> pd.DataFrame:
+        places = [_decoded(data) for data in group["data"]]
+        frequent = np.bincount(np.concatenate(places)) >= least
+        return group.assign(data=[_coded(np.unique(own[frequent[own]])) for own in places])
+
+    def count_shard(texts: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
+        (data, langs, words), = texts[["data", "langs", "words"]].itertuples(index=False)
+        frequent = {size: np.concatenate([_decoded(own) + part * width for part, own in zip(rows["part"], rows["data"])])
+                    for size, rows in kept.groupby("size")}
+
+        def may_count(hashes, size):
+            return np.isin((hashes % np.uint64(width * ranges)).astype(np.int64), frequent.get(size, ()))
+
+        text, hashes = _unpacked(data), _hashed_words(langs, words)
+        names = np.array([b"", *[word for known in words for word in known.split(b" ")]], object)
+        first = np.cumsum([1, *[known.count(b" ") + 1 for known in words]])
+        times = np.bincount(text, minlength=len(names))
+        out = [pd.DataFrame({"lang": langs, "phrase": "", "n": np.add.reduceat(times, first[:-1])})]
+
+        def add(found, times):
+            spelled = [b" ".join(phrase).decode() for phrase in zip(*[names[column] for column in found.T])]
+            owner = np.searchsorted(first, found[:, 0], "right") - 1
+            out.append(pd.DataFrame({"lang": np.array(langs, object)[owner], "phrase": spelled, "n": times}))
+
+        single = np.flatnonzero(may_count(hashes, 1) & (times > 0) & (np.arange(len(names)) > 0))
+        add(single[:, None], times[single])
+        text = trim(text, may_count(_longer(hashes[text[:-1]], hashes[text[1:]]), 2))
+        for found, times in PhraseIndex(text, longest).phrases(longest):
+            if (size := found.shape[1]) > 1:
+                own = hashes[found[:, 0]]
+                for column in found.T[1:]:
+                    own = _longer(own, hashes[column])
+                own = may_count(own, size)
+                add(found[own], times[own])
+        return pd.concat(out)
+
+    kept = (rows.where("size > 0").select("shard", "size", "part", "data").groupBy("size", "part")
+            .applyInPandas(keep_frequent, "shard long, size int, part int, data binary"))
+    counts = (rows.where("size = 0").select("shard", "data", "langs", "words").groupBy("shard")
+              .cogroup(kept.groupBy("shard")).applyInPandas(count_shard, "lang string, phrase string, n long"))
+    return materialize(counts.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least))
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, listed: int = LISTED,
@@ -259,23 +257,24 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, li
     each time is left out. Null texts have no words, a null language is ``und``, repeated rows
     count one by one, and other columns are ignored.
     """
-    phrases, words, sizes = count_phrases(docs, longest, least, shard_words)
-    counts = phrases.select("phrase", "a").union(words.select(F.array(F.col("id").cast("int")), "n"))
-    outer = phrases.where(~F.col("inner")).select("phrase", "a")
-    place = F.posexplode("phrase").alias("place", "id")
-    spelled = (outer.select("phrase", place).join(words.select("id", "lang", "word"), "id").groupBy("phrase")
-               .agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"), F.first("lang").alias("lang"))
-               .select(F.col("phrase").alias("ids"), "lang", F.array_join("words.word", " ").alias("phrase")))
-    cut = F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("cut")
-    parts = (outer.select("phrase", "a", cut)
-             .withColumn("left", F.slice("phrase", F.lit(1), F.col("cut")))
-             .withColumn("right", F.slice("phrase", F.col("cut") + 1, F.size("phrase")))
-             .join(counts.toDF("left", "l"), "left").join(counts.toDF("right", "r"), "right"))
+    counts = count_phrases(docs, longest, least, shard_words)
+    sizes = counts.where("phrase = ''").select("lang", F.col("a").alias("n"))
+    phrases = counts.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
+    piece = lambda start, length: F.array_join(F.slice("words", start, length), " ")
+    # If a longer phrase holds this one each time, so does one with a single word more.
+    inner = (phrases.where(F.size("words") > 2)
+             .select("lang", F.explode(F.array(piece(F.lit(1), F.size("words") - 1), piece(F.lit(2), F.size("words") - 1)))
+                     .alias("phrase"), "a"))
+    parts = (phrases.join(inner, ["lang", "phrase", "a"], "left_anti")
+             .select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("cut"))
+             .select("lang", "phrase", "a", "cut", piece(F.lit(1), F.col("cut")).alias("left"),
+                     piece(F.col("cut") + 1, F.size("words")).alias("right"))
+             .join(counts.toDF("lang", "left", "l"), ["lang", "left"]).join(counts.toDF("lang", "right", "r"), ["lang", "right"]))
     wide = "cast({} as decimal(19, 0)) * cast({} as decimal(19, 0))"
-    score = F.expr(f"({wide.format('1000 * a', 'total')}) div ({wide.format('l', 'r')})")
-    scored = (parts.withColumnRenamed("phrase", "ids").join(spelled, "ids").join(F.broadcast(sizes), "lang")
-              .groupBy("lang", "phrase").agg(F.first("a").alias("a"), F.first("total").alias("n"),
-                                             F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("best")))
+    score = F.expr(f"({wide.format('1000 * a', 'n')}) div ({wide.format('l', 'r')})")
+    scored = (parts.join(F.broadcast(sizes), "lang").groupBy("lang", "phrase")
+              .agg(F.first("a").alias("a"), F.first("n").alias("n"),
+                   F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("best")))
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase").asc()]
     ranked = top_n(scored.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score"), ["lang"], order, listed)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm import bytepairs, lexical, phrases
 
@@ -153,3 +154,22 @@ def test_collocations_equal_counting_every_phrase(spark, shard_words):
     found = phrases.collocations(docs, 4, 12, 50, shard_words)
     assert sorted(map(tuple, found.collect())) == _phrases(texts, 4, 12, 50)
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_collocations_are_exact_over_many_ranges_of_hashes(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "HASHES_PER_RANGE", 200)
+    source = random.Random(4)
+    texts = [(" ".join(source.choice(["the", "of", "New York", *map(str, range(60))]) for _ in range(40)), source.choice(["en", "zh tw", ""]))
+             for _ in range(100)]
+    docs = spark.createDataFrame(texts, "text string, lang string").repartition(3)
+    expected = [(lang or "und", *row) for lang, *row in _phrases(texts, 3, 6, 50)]
+    found = phrases.collocations(docs.withColumn("lang", F.expr("nullif(lang, '')")), 3, 6, 50, 500)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_rare_words_are_not_sent_one_by_one(spark):
+    docs = spark.createDataFrame([(" ".join(f"w{i}" for i in range(start, start + 5000)), "en") for start in range(0, 20000, 5000)],
+                                 "text string, lang string").coalesce(1)
+    rows = phrases.read_shards(docs, 3, 10**6, 10**6, 2).collect()
+    assert len(rows) == 1 + 3 * 2       # the text, and each length's hashes in two ranges
+    assert sum(len(row.data) for row in rows if row.size) < 2 * 3 * 20000
