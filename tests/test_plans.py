@@ -79,6 +79,16 @@ def test_views_of_items_are_counted_in_small_tasks(spark, monkeypatch, name):
     assert dealt and all(f", {tasks}), REPARTITION_BY_NUM" in line for line in dealt)
 
 
+@pytest.mark.parametrize("name", ["item_view_counts_sliding", "item_window_mean_time", "item_leaderboard_text"])
+def test_views_from_large_logs_are_dealt_without_sorting(spark, monkeypatch, name):
+    # Spark writes rows as they come to 200 tasks at most; for more, it sorts a whole file split in memory.
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    plan = all_jobs()[name](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert user_behavior(spark, data_dir("sf0.001")).count() > 200
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(item_id" in line and "_pane" in line]
+    assert dealt and all(", 200), REPARTITION_BY_NUM" in line for line in dealt)
+
+
 def test_interval_join_keys_on_time_buckets(spark):
     plan = all_jobs()["matched_payments"](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     join_lines = [line for line in plan.splitlines() if "Join" in line and "tx_id" in line]
